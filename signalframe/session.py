@@ -32,7 +32,10 @@ def build_session(app_name: str = "signalframe", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
+    if master and master.startswith("local"):
+        builder = builder.config("spark.driver.memory", "8g")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -83,3 +86,21 @@ def dataset_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return "/".join([work_dir(spark), f"{base}-{tag}", *parts])
+
+
+# Optimizer settings the jobs rely on.  Constraint propagation infers
+# predicates from every alias of every filtered expression; with nineteen
+# parsed feature columns flowing through joins and unions that inference
+# grows combinatorially (minutes of planning for a few thousand rows), while
+# the filters it could add are already explicit in these plans.
+JOB_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Set the session options the jobs need (optimizer effort and UTC dates)."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)

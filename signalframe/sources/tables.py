@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalframe.session import apply_job_settings
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -13,8 +15,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of an input folder.
 
     Column pruning and filter pushdown reach the Parquet scan through
-    Catalyst, so callers simply select what they need.
+    Catalyst, so callers simply select what they need.  Reading also applies
+    the session settings the jobs rely on (``apply_job_settings``).
     """
+    apply_job_settings(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
