@@ -16,10 +16,15 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from signalframe.config import N_FEATURES
 
-RESULT_TYPE = "n_features int, error_code string, features array<double>"
+RESULT_TYPE = T.StructType([
+    T.StructField("n_features", T.IntegerType()),
+    T.StructField("error_code", T.StringType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+])
 
 
 def check_body(body: str | None, width: int = N_FEATURES) -> tuple[int | None, str, list | None]:

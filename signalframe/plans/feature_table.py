@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.config import CLASSES, FEATURES, FREQUENCY_FEATURES, UNKNOWN
+from signalframe.functions.labels import normalize_label
 from signalframe.operators import compare, profile
 from signalframe.operators.correlation import correlation_matrix as pairwise_correlation
 from signalframe.operators.reshape import melt, pivot_classes
@@ -165,3 +166,36 @@ def approx_feature_quantiles(spark: SparkSession, tables_dir: str,
                          relative_error)
     return names.join(q, "feature", "left").select(
         "feature", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "p25", "p50", "p75")
+
+
+def explore_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One long exploratory report: shape, classes, statistics, gaps, bins, boxes,
+    correlations and outliers, as (section, item, metric, value) rows."""
+    t = typed(spark, tables_dir).persist()
+    lab = t.withColumn("label", normalize_label(F.col("label_original")))
+
+    def rows(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+        long = df.select(item.alias("item"), *[F.col(m).cast("double").alias(m) for m in metrics])
+        return long.unpivot(["item"], metrics, "metric", "value").select(
+            F.lit(section).alias("section"), F.col("item").cast("string").alias("item"),
+            "metric", "value")
+
+    parts = [
+        rows(profile.overview(t), "overview", F.col("column_name"), ["ordinal", "n_rows", "n_columns"]),
+        rows(profile.class_distribution(lab), "classes", F.col("label"), ["count", "percent"]),
+        rows(profile.class_imbalance(lab), "imbalance", F.lit("all"), ["max_count", "min_count", "ratio"]),
+        rows(profile.describe(t), "describe", F.col("feature"),
+             ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
+        rows(profile.missing_report(t), "missing", F.col("column_name"), ["n_missing", "pct_missing"]),
+        rows(profile.histogram(t), "histogram", F.concat_ws("#", "feature", "bin"),
+             ["lower", "upper", "count"]),
+        rows(profile.box_stats(lab), "box", F.concat_ws("#", "label", "feature"),
+             ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"]),
+        rows(profile.correlated_pairs(pairwise_correlation(t)), "correlated_pairs",
+             F.concat_ws("#", "feature_a", "feature_b"), ["r"]),
+        rows(profile.iqr_outliers(t), "outliers", F.col("feature"), ["n_outliers", "pct_outliers"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -1,0 +1,131 @@
+"""Packed frame-array files (NumPy ``.npz``) read in parallel.
+
+Files are listed with Spark's ``binaryFile`` source and decoded on the
+executors in Arrow batches, one file at a time, so the driver never holds
+file contents.  Arrays are loaded with pickling disabled: object arrays
+are refused and reported like any other unreadable file.  A binary file is
+never split, so parallelism is per file; convert large archives to Parquet
+once with ``read_frame_arrays`` and work from the table.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+FRAME_SCHEMA = ("source_npz string, frame_idx long, frame array<array<double>>, "
+                "label_original string, error string")
+CATALOG_SCHEMA = ("source_npz string, key string, shape array<long>, dtype string, "
+                  "n_values long, min double, max double, mean double, std double, "
+                  "preview array<double>, error string")
+
+
+def _list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "false").load(folder))
+
+
+def _base(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _frames_fn(data_key: str, label_key: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for path, content in zip(paths, contents):
+                name = _base(path)
+                try:
+                    with np.load(io.BytesIO(content), allow_pickle=False) as z:
+                        data = np.asarray(z[data_key], dtype=np.float64)
+                        labels = z[label_key] if label_key in z.files else None
+                    if data.ndim != 3:
+                        raise ValueError(f"'{data_key}' has {data.ndim} axes, expected 3")
+                    n = data.shape[0]
+                    labs = [None] * n if labels is None else [
+                        (str(v) if str(v) != "" else None) for v in labels.tolist()]
+                    if len(labs) != n:
+                        raise ValueError("frame and label counts differ")
+                    yield pa.RecordBatch.from_pydict({
+                        "source_npz": [name] * n,
+                        "frame_idx": list(range(n)),
+                        "frame": data.tolist(),
+                        "label_original": labs,
+                        "error": [None] * n,
+                    }, schema=_FRAME_ARROW)
+                except Exception as exc:  # a bad file is reported, the job goes on
+                    yield pa.RecordBatch.from_pydict({
+                        "source_npz": [name], "frame_idx": [None], "frame": [None],
+                        "label_original": [None], "error": [f"{type(exc).__name__}: {exc}"],
+                    }, schema=_FRAME_ARROW)
+    return run
+
+
+_FRAME_ARROW = pa.schema([
+    ("source_npz", pa.string()), ("frame_idx", pa.int64()),
+    ("frame", pa.list_(pa.list_(pa.float64()))), ("label_original", pa.string()),
+    ("error", pa.string()),
+])
+
+
+def read_frame_arrays(spark: SparkSession, folder: str, data_key: str = "data",
+                      label_key: str = "labels", pattern: str = "*.npz") -> DataFrame:
+    """Frame i of every archive paired with label i; unreadable files get an error row."""
+    files = _list_files(spark, folder, pattern).select("path", "content")
+    # One file per task: archives are large and are not splittable.
+    files = files.repartition("path")
+    return files.mapInArrow(_frames_fn(data_key, label_key), FRAME_SCHEMA)
+
+
+def _catalog_fn():
+    def describe(name: str, key: str, arr: np.ndarray) -> dict:
+        row = {"source_npz": name, "key": key, "shape": list(arr.shape), "dtype": str(arr.dtype),
+               "n_values": int(arr.size), "min": None, "max": None, "mean": None, "std": None,
+               "preview": None, "error": None}
+        if arr.dtype.kind in "biuf" and arr.size:
+            a = arr.astype(np.float64)
+            if arr.ndim == 1:
+                row.update(min=float(a.min()), max=float(a.max()), mean=float(a.mean()),
+                           std=float(a.std()), preview=a[:5].tolist())
+            elif arr.ndim == 2:
+                row["preview"] = a[0, :10].tolist()
+            elif arr.ndim >= 3:
+                row["preview"] = a[(0,) * (arr.ndim - 1)][:5].tolist()
+        return row
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(),
+                                     batch.column("content").to_pylist()):
+                name = _base(path)
+                rows = []
+                try:
+                    with np.load(io.BytesIO(content), allow_pickle=False) as z:
+                        for key in z.files:
+                            rows.append(describe(name, key, z[key]))
+                except Exception as exc:  # a bad file is reported, the job goes on
+                    rows = [{"source_npz": name, "key": None, "shape": None, "dtype": None,
+                             "n_values": None, "min": None, "max": None, "mean": None,
+                             "std": None, "preview": None,
+                             "error": f"{type(exc).__name__}: {exc}"}]
+                yield pa.RecordBatch.from_pylist(rows, schema=_CATALOG_ARROW)
+    return run
+
+
+_CATALOG_ARROW = pa.schema([
+    ("source_npz", pa.string()), ("key", pa.string()), ("shape", pa.list_(pa.int64())),
+    ("dtype", pa.string()), ("n_values", pa.int64()), ("min", pa.float64()),
+    ("max", pa.float64()), ("mean", pa.float64()), ("std", pa.float64()),
+    ("preview", pa.list_(pa.float64())), ("error", pa.string()),
+])
+
+
+def catalog_arrays(spark: SparkSession, folder: str, pattern: str = "*.npz") -> DataFrame:
+    """Per archive and key: shape, element type and summary statistics, or the error."""
+    files = _list_files(spark, folder, pattern).select("path", "content")
+    return files.mapInArrow(_catalog_fn(), CATALOG_SCHEMA)
