@@ -98,8 +98,8 @@ def confusion_matrix(cells: DataFrame, labels: Sequence[str] | None = None) -> D
 
 def best_by_accuracy(acc: DataFrame, order: Sequence[str] = MODEL_ORDER) -> DataFrame:
     """The group with the highest accuracy; ties go to the earlier group in ``order``."""
-    pos = F.coalesce(F.array_position(F.array(*[F.lit(m) for m in order]), F.col("g")),
-                     F.lit(len(order) + 1))
+    found = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("g"))
+    pos = F.when(found > 0, found).otherwise(F.lit(len(order) + 1))
     w = Window.orderBy(F.desc("accuracy"), pos, F.col("g"))
     return acc.select("g", "accuracy", F.row_number().over(w).alias("__r")).where(
         F.col("__r") == 1).drop("__r")
