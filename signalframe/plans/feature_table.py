@@ -199,3 +199,20 @@ def explore_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what some feature-table jobs return; tests compare the jobs with it.
+_CELL = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+FEATURE_CELL_ERRORS_SQL = "WITH d AS (SELECT DISTINCT * FROM feature_rows)\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS feature, count(*) FILTER (WHERE "{f}" IS NULL) AS n_null,
+  count(*) FILTER (WHERE "{f}" IS NOT NULL AND {_CELL.format(c=f'"{f}"')} = '') AS n_blank,
+  count(*) FILTER (WHERE {_CELL.format(c=f'"{f}"')} <> ''
+                   AND NOT regexp_full_match({_CELL.format(c=f'"{f}"')}, '{_NUMBER}')) AS n_bad,
+  count(*) FILTER (WHERE regexp_full_match({_CELL.format(c=f'"{f}"')}, '{_NUMBER}')) AS n_ok
+FROM d""" for f in FEATURES)
+
+DROP_INCOMPLETE_ROWS_SQL = "SELECT DISTINCT row_id, label_original FROM feature_rows WHERE " + " AND ".join(
+    f"regexp_full_match({_CELL.format(c=f'coalesce(\"{f}\", \'\')')}, '{_NUMBER}')" for f in FEATURES)

@@ -42,3 +42,52 @@ def file_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label of every catalogued signal file from its base name."""
     rec = read_table(spark, tables_dir, "recordings").select("file_id", "file_name")
     return rec.select("file_id", "file_name", label_from_file_name(F.col("file_name")).alias("label"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the label jobs return; tests compare the jobs with it.
+_CODE_CASE = """CASE
+    WHEN {c} IN ('Normal_0', 'Normal_1', 'Normal_2', 'Normal_3') THEN 'Normal'
+    WHEN {c} IN ('IR_007_0', 'IR_007_1', 'IR_007_2', 'IR_007_3') THEN 'Inner_Race'
+    WHEN {c} IN ('Ball_007_0', 'Ball_007_1', 'Ball_007_2', 'Ball_007_3') THEN 'Ball'
+    WHEN {c} IN ('OR_007_6_0', 'OR_007_6_1', 'OR_007_6_2', 'OR_007_6_3') THEN 'Outer_Race'
+  END"""
+_RULE_CASE = """CASE
+    WHEN {c} IS NULL THEN 'Unknown'
+    WHEN contains(upper({c}), 'NORMAL') THEN 'Normal'
+    WHEN contains(upper({c}), 'IR') OR contains(upper({c}), 'INNER') THEN 'Inner_Race'
+    WHEN contains(upper({c}), 'BALL') OR contains(upper({c}), 'B_')
+      OR contains(upper({c}), '_B_') THEN 'Ball'
+    WHEN contains(upper({c}), 'OR') OR contains(upper({c}), 'OUTER') THEN 'Outer_Race'
+    ELSE 'Unknown'
+  END"""
+
+MAP_LABEL_CODES_SQL = f"""
+SELECT frame_id, label_original, {_CODE_CASE.format(c='label_original')} AS label_mapped
+FROM signal_frames
+"""
+
+LABEL_BY_RULES_SQL = f"""
+SELECT frame_id, label_original, {_RULE_CASE.format(c='label_original')} AS label_rule
+FROM signal_frames
+"""
+
+NORMALIZE_LABELS_SQL = f"""
+WITH raw AS (
+  SELECT 'frame' AS source, frame_id AS id, label_original FROM signal_frames
+  UNION ALL
+  SELECT DISTINCT 'feature' AS source, row_id AS id, label_original FROM feature_rows
+)
+SELECT source, id, label_original,
+  coalesce({_CODE_CASE.format(c='label_original')}, {_RULE_CASE.format(c='label_original')}) AS label
+FROM raw
+"""
+
+FILE_LABELS_SQL = """
+SELECT file_id, file_name,
+  CASE WHEN contains(file_name, 'B0') THEN 'ball'
+       WHEN contains(file_name, 'IR') THEN 'inner_race'
+       WHEN contains(file_name, 'OR') THEN 'outer_race'
+       ELSE 'normal' END AS label
+FROM recordings
+"""

@@ -86,3 +86,77 @@ def prediction_mix_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy("model_name"))
     return counts.select("model_name", "predicted", "count", (F.col("count") / total).alias("share"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the prediction-log jobs return; tests compare the jobs with it.
+_CONFIRMED = """confirmed AS (
+  SELECT DISTINCT pred_id, model_name, predicted, actual, confidence
+  FROM prediction_log WHERE actual IS NOT NULL
+)"""
+
+ACCURACY_BY_MODEL_SQL = f"""
+WITH {_CONFIRMED}
+SELECT model_name, count(*) AS n, count(*) FILTER (WHERE predicted = actual) AS n_correct,
+  (count(*) FILTER (WHERE predicted = actual))::DOUBLE / count(*) AS accuracy
+FROM confirmed GROUP BY model_name
+"""
+
+PREDICTION_MIX_BY_MODEL_SQL = """
+WITH d AS (SELECT DISTINCT pred_id, model_name, predicted FROM prediction_log)
+SELECT model_name, predicted, count(*) AS count,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY model_name) AS share
+FROM d GROUP BY model_name, predicted
+"""
+
+LABEL_DOMAIN_SQL = """
+WITH l AS (
+  SELECT actual AS label FROM prediction_log WHERE actual IS NOT NULL
+  UNION SELECT predicted FROM prediction_log WHERE predicted IS NOT NULL
+)
+SELECT (row_number() OVER (ORDER BY label) - 1)::INTEGER AS position, label FROM l
+"""
+
+CONFIDENCE_CALIBRATION_SQL = f"""
+WITH {_CONFIRMED}
+SELECT model_name, least(greatest(ceil(10 * confidence), 1), 10)::INTEGER AS bin,
+  count(*) AS n, avg(confidence) AS mean_confidence,
+  avg(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM confirmed GROUP BY 1, 2
+"""
+
+CONFUSION_MATRIX_BY_MODEL_SQL = f"""
+WITH {_CONFIRMED},
+labels AS (
+  SELECT model_name, actual AS l FROM confirmed UNION SELECT model_name, predicted FROM confirmed
+)
+SELECT a.model_name, a.l AS actual, p.l AS predicted,
+  (SELECT count(*) FROM confirmed c
+   WHERE c.model_name = a.model_name AND c.actual = a.l AND c.predicted = p.l) AS count
+FROM labels a JOIN labels p ON a.model_name = p.model_name
+"""
+
+WEIGHTED_METRICS_BY_MODEL_SQL = f"""
+WITH {_CONFIRMED},
+labels AS (
+  SELECT model_name, actual AS c FROM confirmed UNION SELECT model_name, predicted FROM confirmed
+),
+per_class AS (
+  SELECT l.model_name, l.c,
+    (SELECT count(*) FROM confirmed x WHERE x.model_name = l.model_name AND x.actual = l.c) AS support,
+    (SELECT count(*) FROM confirmed x WHERE x.model_name = l.model_name AND x.predicted = l.c) AS n_pred,
+    (SELECT count(*) FROM confirmed x WHERE x.model_name = l.model_name AND x.actual = l.c
+       AND x.predicted = l.c) AS tp
+  FROM labels l
+),
+prf AS (
+  SELECT model_name, support,
+    CASE WHEN n_pred = 0 THEN 0 ELSE tp::DOUBLE / n_pred END AS p,
+    CASE WHEN support = 0 THEN 0 ELSE tp::DOUBLE / support END AS r
+  FROM per_class
+)
+SELECT model_name, sum(p * support) / sum(support) AS precision,
+  sum(r * support) / sum(support) AS recall,
+  sum(CASE WHEN p + r = 0 THEN 0 ELSE 2 * p * r / (p + r) END * support) / sum(support) AS f1
+FROM prf GROUP BY model_name
+"""

@@ -57,3 +57,23 @@ def catalog_file_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("f").isNotNull()).distinct()
     ext = F.when(F.col("f").contains("."), F.lower(F.substring_index(F.col("f"), ".", -1))).otherwise("")
     return names.groupBy(ext.alias("extension")).agg(F.count(F.lit(1)).alias("n_files"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the request-log jobs return; tests compare the jobs with it.
+LATE_REQUEST_REPORT_SQL = """
+SELECT client_ref, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS n_rows,
+  count(*) FILTER (WHERE sent_at IS NULL) AS n_no_sent_at,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sent_at) > 3600000000) AS n_late,
+  max((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS max_lag_seconds
+FROM scoring_requests GROUP BY 1, 2
+"""
+
+CATALOG_FILE_TYPES_SQL = """
+WITH f AS (
+  SELECT file_name AS f FROM recordings UNION SELECT source_npz FROM signal_frames
+)
+SELECT CASE WHEN contains(f, '.') THEN lower(split_part(f, '.', -1)) ELSE '' END AS extension,
+  count(*) AS n_files
+FROM f WHERE f IS NOT NULL GROUP BY 1
+"""
