@@ -29,7 +29,11 @@ def is_decimal_literal(c: Column) -> Column:
 
 def parse_decimal(c: Column) -> Column:
     """The text as a double when it is a decimal literal, else NULL."""
-    t = trim_space(c)
+    return parse_trimmed(trim_space(c))
+
+
+def parse_trimmed(t: Column) -> Column:
+    """``parse_decimal`` for text already stripped of edge white space."""
     return F.when(t.rlike(DECIMAL_LITERAL), t.try_cast("double"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES
 from signalframe.functions.labels import normalize_label
-from signalframe.functions.numbers import cell_status, parse_decimal
+from signalframe.functions.numbers import cell_status, parse_trimmed, trim_space
 
 KEY = "row_id"
 
@@ -32,8 +32,11 @@ def typed_features(raw: DataFrame, key: str = KEY,
     """
     cols = [c for c in carry if c in raw.columns]
     rows = distinct_rows(raw.select(key, *FEATURES, *cols), key)
-    return rows.select(
-        F.col(key), *[parse_decimal(F.col(f)).alias(f) for f in FEATURES],
+    # Trim each cell once in its own projection, then test and cast it.
+    trimmed = rows.select(F.col(key), *[trim_space(F.col(f)).alias(f) for f in FEATURES],
+                          *[F.col(c) for c in cols])
+    return trimmed.select(
+        F.col(key), *[parse_trimmed(F.col(f)).alias(f) for f in FEATURES],
         *[F.col(c) for c in cols],
     )
 
