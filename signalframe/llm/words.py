@@ -51,7 +51,7 @@ _LOWER[0x41:0x5B] += 0x20
 _BYTE_VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
 
 
-class _Powers:
+class Powers:
     """Powers of the hash base and of its inverse, grown as needed."""
 
     base = np.ones(1, dtype=np.uint64)
@@ -100,7 +100,7 @@ class Words:
             low = self.start[i]
             j = max(i + 1, int(np.searchsorted(self.end, low + SLICE_BYTES, "right")))
             piece = self.data[low:self.end[j - 1]]
-            base, inverse = _Powers.upto(len(piece) + 1)
+            base, inverse = Powers.upto(len(piece) + 1)
             sums = np.zeros(len(piece) + 1, dtype=np.uint64)
             np.cumsum(_BYTE_VALUE[piece] * base[:len(piece)], out=sums[1:])
             start, end = self.start[i:j] - low, self.end[i:j] - low
