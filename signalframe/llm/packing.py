@@ -8,11 +8,17 @@ Inside a bucket, as many texts form a batch as the token budget allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import base64
+import os
+from functools import lru_cache
+
+import pyarrow as pa
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from signalframe.llm.token_counts import token_count
+from signalframe.llm.token_counts import PIECE
 from signalframe.session import checkpoint_dir
 from signalframe.sources.tables import table_path
 
@@ -101,9 +107,33 @@ def length_batches(docs: DataFrame, n_buckets: int = 16, batch_tokens: int = 1 <
     )
 
 
+@lru_cache(maxsize=1)
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return tiktoken.Encoding("ranks", pat_str=PIECE.pattern, special_tokens={}, mergeable_ranks={
+        base64.b64decode(token): int(rank) for token, rank in pairs})
+
+
+def token_length(spark: SparkSession, text: str, rank_file: str | None = None) -> Column:
+    """Tokens of a text column, 0 for null; strings of special tokens count as plain text.
+
+    ``rank_file`` is read once, on the driver. It defaults to byte_bpe_50k.tiktoken in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        shared = spark.sparkContext.broadcast(file.read())
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = _encoding(shared.value).encode_ordinary
+        return pa.array([len(encode(t.as_py() or "")) for t in texts], pa.int64())
+
+    return count(text)
+
+
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Batches for the texts of ``docs(doc_id, text)``, by their token counts."""
-    return length_batches(docs.select("doc_id", token_count(docs.sparkSession)("text").alias("n_tokens")))
+    return length_batches(docs.select("doc_id", token_length(docs.sparkSession, "text").alias("n_tokens")))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
