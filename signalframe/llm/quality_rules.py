@@ -107,8 +107,11 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     )
     failures = sum((F.when(F.expr(r.fails), 1 << r.bit).otherwise(0) for r in RULES), F.lit(0))
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "quality"]
+    # Filters on the ledger stop at the metrics; below them, each rule would measure anew.
     return ledger.withColumn("failures", failures.cast("long")).select(
-        *kept, F.struct(*MEASUREMENTS, "failures").alias("quality"))
+        *kept, F.struct(*MEASUREMENTS, "failures").alias("quality")).observe(
+        "quality_rules", F.count("*").alias("texts"),
+        F.count_if(F.col("quality.failures") != 0).alias("with_failures"))
 
 
 def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
