@@ -32,7 +32,7 @@ def check_body(body: str | None, width: int = N_FEATURES) -> tuple[int | None, s
     if body is None or not body.strip():
         return None, "no_body", None
     try:
-        obj = json.loads(body)
+        obj = json.loads(body, parse_int=float)  # very long integers become infinite
     except (ValueError, RecursionError):
         return None, "bad_json", None
     if not isinstance(obj, dict):

@@ -189,7 +189,7 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str] = FEATURES, k: float = 1.5)
     n_out = F.coalesce(F.col("n_out"), F.lit(0)).cast("long")
     return fences.join(counted, "feature", "left").select(
         "feature", "q1", "q3", "lower_fence", "upper_fence", n_out.alias("n_outliers"),
-        (n_out * 100.0 / total).alias("pct_outliers"))
+        F.try_divide(n_out * F.lit(100.0), total).alias("pct_outliers"))
 
 
 def top_outlier_features(outliers: DataFrame, k: int = 10,

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from signalframe.operators.requests import first_deliveries, validated
 from signalframe.streaming.common import (
-    read_batches, read_stream, run_until_caught_up, table_exists, write_batch,
+    BATCH_COLUMN, read_batches, read_stream, run_until_caught_up, table_exists, write_batch,
 )
 
 KEPT_SCHEMA = ("request_id long, sent_at timestamp, received_at timestamp, "
                "client_ref string, body string")
 
 
-def _new_first_deliveries(spark: SparkSession, batch: DataFrame, kept: str) -> DataFrame:
-    """First delivery of each request in the batch not already kept earlier."""
+def _new_first_deliveries(spark: SparkSession, batch: DataFrame, kept: str, batch_id: int) -> DataFrame:
+    """First delivery of each request in the batch not already kept by an earlier batch.
+
+    A batch that is replayed after a stop finds its own rows written; they do not count.
+    """
     firsts = first_deliveries(batch)
     if table_exists(spark, kept):
-        seen = spark.read.parquet(kept).select("request_id")
+        seen = spark.read.parquet(kept).where(F.col(BATCH_COLUMN) < batch_id).select("request_id")
         firsts = firsts.join(seen, "request_id", "left_anti")
     return firsts
 
@@ -33,7 +36,7 @@ def dedupe_requests(spark: SparkSession, source: str, out_dir: str) -> DataFrame
     kept = f"{out_dir}/kept"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = _new_first_deliveries(spark, batch, kept).persist()
+        rows = _new_first_deliveries(spark, batch, kept, batch_id).persist()
         write_batch(rows, kept, batch_id)
         rows.unpersist()
 
@@ -74,7 +77,7 @@ def score_requests(spark: SparkSession, source: str, out_dir: str, bundle) -> Da
     quarantine = f"{out_dir}/quarantine"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        firsts = _new_first_deliveries(spark, batch, results)
+        firsts = _new_first_deliveries(spark, batch, results, batch_id)
         v = validated(firsts).persist()
         ok = v.where(F.col("error_code") == "ok")
         scored = bundle.score_arrays(ok, "features", keep=["request_id"]).select(

@@ -155,3 +155,10 @@ def test_check_body_rules():
     wrong_and_bad = '{"features": [null' + ", 0.1" * 19 + "]}"
     assert check_body(wrong_and_bad)[:2] == (20, "bad_element")
     assert check_body('{"features": [true' + ", 0.1" * 18 + "]}")[:2] == (19, "bad_element")
+
+
+def test_very_long_integers_are_bad_elements():
+    from signalframe.functions.requests import check_body
+    for digits in (401, 5001):
+        body = '{"features": [' + ", ".join(["1"] * 18 + ["9" * digits]) + "]}"
+        assert check_body(body) == (19, "bad_element", None)

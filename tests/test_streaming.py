@@ -44,3 +44,30 @@ def test_status_counts_stream_matches_batch(spark):
     got = {(r["client_ref"], r["window_start"]): (r["n_rows"], r["n_ok"], r["n_rejected"])
            for r in status_counts(spark, src, os.path.join(root, "out")).collect()}
     assert got == {("gw-01", _t(0)): (1, 1, 0), ("gw-01", _t(1)): (2, 1, 1), ("gw-01", _t(2)): (1, 1, 0)}
+
+
+def test_replayed_batch_keeps_its_requests(spark, tmp_path):
+    from signalframe.streaming.requests import KEPT_SCHEMA, _new_first_deliveries
+    from signalframe.streaming.common import write_batch
+
+    kept = str(tmp_path / "kept")
+    row = lambda i: (i, None, None, "gw", "{}")
+    first, second = (spark.createDataFrame([row(i) for i in ids], KEPT_SCHEMA) for ids in ([1, 2], [2, 3]))
+    write_batch(_new_first_deliveries(spark, first, kept, 0), kept, 0)
+    write_batch(_new_first_deliveries(spark, second, kept, 1), kept, 1)
+    # Stopped after the write and before the commit: the same batch comes again.
+    again = _new_first_deliveries(spark, second, kept, 1).collect()
+    assert [r.request_id for r in again] == [3]
+
+
+def test_late_predictions_count_in_their_own_day(spark, tmp_path):
+    from datetime import datetime
+    from signalframe.streaming.predictions import accuracy_by_day
+
+    log = "pred_id long, model_name string, scored_at timestamp, predicted string, actual string"
+    source, out = str(tmp_path / "log"), str(tmp_path / "out")
+    for pred_id, month in ((1, 3), (2, 1), (3, 1)):
+        spark.createDataFrame([(pred_id, "m", datetime(2026, month, 10, 12), "a", "a")] * 2, log).coalesce(
+            1).write.mode("append").parquet(source)
+        days = accuracy_by_day(spark, source, out).collect()
+    assert sorted((r.day.month, r.n_scored) for r in days) == [(1, 2), (3, 1)]
