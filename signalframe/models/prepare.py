@@ -12,6 +12,7 @@ whatever the data size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,18 +32,18 @@ def training_rows(raw_features: DataFrame) -> DataFrame:
 def class_quotas(df: DataFrame, label: str = "label",
                  test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Test rows per class: ceil(f n) shared by largest remainder (ties by name)."""
-    counts = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n_c"))
+    # Decimals, because a product of two row counts can pass the range of a long.
+    whole = "decimal(19,0)"
+    counts = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).cast(whole).alias("n_c"))
     all_rows = Window.partitionBy()
-    n = F.sum("n_c").over(all_rows)
-    with_n = counts.select("label", "n_c", n.alias("n"))
-    n_test = F.ceil(F.col("n") * F.lit(test_fraction)).cast("long")
-    base = with_n.select("label", "n_c", "n", n_test.alias("n_test")).select(
-        "*", F.floor(F.col("n_test") * F.col("n_c") / F.col("n")).cast("long").alias("fl"),
-        F.pmod(F.col("n_test") * F.col("n_c"), F.col("n")).alias("rem"))
+    with_n = counts.withColumn("n", F.sum("n_c").over(all_rows).cast(whole))
+    n_test = F.ceil(F.col("n") * F.lit(Decimal(str(test_fraction))))
+    base = with_n.withColumn("n_test", n_test.cast(whole)).select(
+        "*", F.expr("n_test * n_c div n").alias("fl"), F.expr("n_test * n_c % n").alias("rem"))
     extra = F.col("n_test") - F.sum("fl").over(all_rows)
     rank = F.row_number().over(Window.orderBy(F.desc("rem"), F.col("label").cast("binary")))
-    return base.select("label", "n_c", (F.col("fl") + F.when(rank <= extra, 1).otherwise(0))
-                       .alias("quota"))
+    return base.select("label", F.col("n_c").cast("long"), (F.col("fl") + F.when(rank <= extra, 1).otherwise(0))
+                       .cast("long").alias("quota"))
 
 
 def stratified_split(df: DataFrame, key: str = "row_id", label: str = "label",

@@ -3,7 +3,7 @@
 Class means are one grouped aggregation, so the compared table has one row
 per (class, feature).  The baseline's mean is attached with a window over
 those few rows, which scans the input once; a missing baseline raises
-through ``raise_error`` when the result is computed.
+when the result is computed, also where no row is left at all.
 """
 
 from __future__ import annotations
@@ -21,16 +21,17 @@ def with_baseline(means: DataFrame, baseline: str, key: str = "feature",
                   label: str = "label", value: str = "class_mean") -> DataFrame:
     """Add ``baseline_mean`` and ``delta`` to a (label, key, value) table.
 
-    The baseline row itself gets delta 0 (NULL stays NULL).  A key whose
-    baseline class has no row raises an error instead of returning rows.
+    The baseline row itself gets delta 0 (NULL stays NULL).  A table without a
+    row of the baseline class, an empty one included, raises an error.
     """
-    w = Window.partitionBy(key)
     is_base = F.col(label) == F.lit(baseline)
-    has_base = F.max(is_base.cast("int")).over(w)
-    base = F.max(F.when(is_base, F.col(value))).over(w)
-    checked = F.when(has_base == 1, base).otherwise(
-        F.raise_error(F.lit(f"no rows of baseline class '{baseline}'")).cast("double"))
-    out = means.select("*", checked.alias("baseline_mean"))
+    # One row of bounded size (classes x keys), which exists for an empty table too.
+    table = means.agg(F.collect_list(F.struct(*means.columns)).alias("rows"))
+    found = F.exists("rows", lambda row: row[label] == F.lit(baseline))
+    checked = table.select(F.inline(F.when(found, F.col("rows")).otherwise(
+        F.raise_error(F.lit(f"no rows of baseline class '{baseline}'")))))
+    base = F.max(F.when(is_base, F.col(value))).over(Window.partitionBy(key))
+    out = checked.select("*", base.alias("baseline_mean"))
     delta = F.when(is_base & F.col(value).isNotNull(), F.lit(0.0)).otherwise(
         F.col(value) - F.col("baseline_mean"))
     return out.select("*", delta.alias("delta"))

@@ -1,12 +1,10 @@
 """Pairwise-complete Pearson correlation of many columns.
 
-Each task reduces its rows to the additive sufficient statistics of every
-column pair over the rows where both are present - count, sums, sums of
-squares and cross products - using matrix products on Arrow batches.  A
-grouped sum then combines the tasks (one row per pair and task, combined
-map-side), and r follows from the totals.  Values are shifted by the
-global column means first, so the sums are of centred data and the
-one-pass formulas keep their precision.
+Each task reduces its rows to the count, means, extremes and centred second
+moments of every column pair over the rows where both are present, using
+matrix products on Arrow batches.  The tasks' moments are then merged (one
+row per pair and task), so the data is read once and the numbers keep their
+precision.  The extremes tell a constant column from one that varies little.
 
 One wide aggregate with hundreds of co-moment expressions gives the same
 numbers but spends seconds generating and compiling code; the per-task
@@ -19,70 +17,66 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES
 
-_SUMS = ("n", "sa", "sb", "saa", "sbb", "sab")
-
-
-def _pair_sums(x: np.ndarray) -> dict[str, np.ndarray]:
-    present = ~np.isnan(x)
-    m = present.astype(np.float64)
-    x0 = np.where(present, x, 0.0)
-    return {
-        "n": m.T @ m,
-        "sa": x0.T @ m,            # sum of column a over rows where b is present
-        "saa": (x0 * x0).T @ m,
-        "sab": x0.T @ x0,
-    }
-
-
-def _moments_fn(cols: Sequence[str], shift: Sequence[float], group: str | None):
-    p = len(cols)
-    shift_arr = np.asarray(shift, dtype=np.float64)
-
+_MOMENTS = "n double, ma double, mb double, caa double, cbb double, cab double, " \
+    "low_a double, high_a double, low_b double, high_b double"
+
+
+class _PairMoments:
+    """Running sums of every column pair, of values shifted by their first batch's means."""
+
+    def __init__(self, first: np.ndarray):
+        present = ~np.isnan(first)
+        sums = np.where(present, first, 0.0).sum(axis=0)
+        self.shift = sums / np.maximum(present.sum(axis=0), 1)
+        pairs = (first.shape[1],) * 2
+        self.n, self.sa, self.saa, self.sab = (np.zeros(pairs) for _ in range(4))
+        self.low, self.high = np.full(pairs, np.inf), np.full(pairs, -np.inf)
+
+    def add(self, x: np.ndarray) -> None:
+        present = ~np.isnan(x)
+        m = present.astype(np.float64)
+        x0 = np.where(present, x - self.shift, 0.0)
+        self.n += m.T @ m
+        self.sa += x0.T @ m            # column a over the rows where b is present
+        self.saa += (x0 * x0).T @ m
+        self.sab += x0.T @ x0
+        for b in range(x.shape[1]):
+            both = present & present[:, [b]]
+            self.low[:, b] = np.minimum(self.low[:, b], np.where(both, x, np.inf).min(axis=0))
+            self.high[:, b] = np.maximum(self.high[:, b], np.where(both, x, -np.inf).max(axis=0))
+
+    def columns(self, a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
+        n = np.maximum(self.n, 1)
+        mean, square = self.sa / n, self.saa - self.sa * self.sa / n
+        product = self.sab - self.sa * self.sa.T / n
+        return {"n": self.n[a, b], "ma": mean[a, b] + self.shift[a], "mb": mean[b, a] + self.shift[b],
+                "caa": square[a, b], "cbb": square[b, a], "cab": product[a, b],
+                "low_a": self.low[a, b], "high_a": self.high[a, b],
+                "low_b": self.low[b, a], "high_b": self.high[b, a]}
+
+
+def _moments_fn(cols: Sequence[str], group: str | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[object, dict[str, np.ndarray]] = {}
+        moments: dict[object, _PairMoments] = {}
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = np.column_stack([
-                batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
-                for c in cols
-            ]) - shift_arr
-            keys = [None] if group is None else batch.column(group).to_pylist()
-            if group is None:
-                parts = {None: x}
-            else:
-                keys_arr = np.asarray(keys, dtype=object)
-                parts = {k: x[keys_arr == k] for k in set(keys)}
-            for k, xs in parts.items():
-                s = _pair_sums(xs)
-                if k in acc:
-                    for name in s:
-                        acc[k][name] += s[name]
-                else:
-                    acc[k] = s
-        if not acc:
-            return
-        ia, ib = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-        ia, ib = ia.ravel(), ib.ravel()
-        for k, s in acc.items():
-            out = {
-                "a": pa.array(ia, pa.int32()),
-                "b": pa.array(ib, pa.int32()),
-                "n": pa.array(s["n"][ia, ib]),
-                "sa": pa.array(s["sa"][ia, ib]),
-                "sb": pa.array(s["sa"][ib, ia]),
-                "saa": pa.array(s["saa"][ia, ib]),
-                "sbb": pa.array(s["saa"][ib, ia]),
-                "sab": pa.array(s["sab"][ia, ib]),
-            }
-            if group is not None:
-                out = {"g": pa.array([k] * len(ia), pa.string()), **out}
-            yield pa.RecordBatch.from_pydict(out)
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for c in cols])
+            keys = np.asarray([None] * len(x) if group is None else batch.column(group).to_pylist(),
+                              dtype=object)
+            for key in set(keys):
+                part = x[keys == key]
+                moments.setdefault(key, _PairMoments(part)).add(part)
+        a, b = (i.ravel() for i in np.indices((len(cols), len(cols))))
+        for key, own in moments.items():
+            label = {} if group is None else {"g": pa.array([key] * len(a), pa.string())}
+            yield pa.RecordBatch.from_pydict(
+                label | {"a": pa.array(a, pa.int32()), "b": pa.array(b, pa.int32())}
+                | {name: pa.array(column) for name, column in own.columns(a, b).items()})
 
     return run
 
@@ -98,20 +92,23 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = FEATURES,
     cols = list(cols)
     data = df.select(*([F.col(group).cast("string").alias(group)] if group else []),
                      *[F.col(c).cast("double").alias(c) for c in cols])
-    # Global means: a fixed-size statistic used only to centre the sums.
-    means = data.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    shift = [0.0 if means[c] is None else float(means[c]) for c in cols]
-    schema = ("g string, " if group else "") + \
-        "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double"
-    stats = data.mapInArrow(_moments_fn(cols, shift, group), schema)
     keys = (["g"] if group else []) + ["a", "b"]
-    tot = stats.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in _SUMS])
+    schema = ("g string, " if group else "") + "a int, b int, " + _MOMENTS
+    tasks = data.mapInArrow(_moments_fn(cols, group), schema)
+    pair = Window.partitionBy(*keys)
+    n_all = F.greatest(F.sum("n").over(pair), F.lit(1.0))
+    off_a = F.col("ma") - F.sum(F.col("n") * F.col("ma")).over(pair) / n_all
+    off_b = F.col("mb") - F.sum(F.col("n") * F.col("mb")).over(pair) / n_all
+    tot = tasks.select("*", off_a.alias("off_a"), off_b.alias("off_b")).groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.sum(F.expr("caa + n * off_a * off_a")).alias("vaa"),
+        F.sum(F.expr("cbb + n * off_b * off_b")).alias("vbb"),
+        F.sum(F.expr("cab + n * off_a * off_b")).alias("vab"),
+        ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("varies"))
     n = F.col("n")
-    cab = F.col("sab") - F.col("sa") * F.col("sb") / n
-    vaa = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vbb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    r = F.when((n >= 2) & (vaa > 0) & (vbb > 0),
-               F.least(F.greatest(cab / F.sqrt(vaa * vbb), F.lit(-1.0)), F.lit(1.0)))
+    r = F.when((n >= 2) & F.col("varies") & (F.col("vaa") > 0) & (F.col("vbb") > 0),
+               F.least(F.greatest(F.col("vab") / (F.sqrt("vaa") * F.sqrt("vbb")), F.lit(-1.0)),
+                       F.lit(1.0)))
     name = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("a") + 1)
     name_b = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("b") + 1)
     return tot.select(*([F.col("g").alias("label")] if group else []),

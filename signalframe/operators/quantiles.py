@@ -1,34 +1,64 @@
 """Exact and approximate quantiles of long (group, value) tables.
 
 Exact quantiles use linear interpolation of the sorted values at 0-based
-position q(n-1), as NumPy and pandas do by default.  Values are first
-reduced to (group, value, count) with a distributed, map-side-combined
-aggregation, and Spark's ``percentile`` then runs with the count as its
-frequency.  Its per-group buffer therefore grows with the number of
-distinct values of a group, not with its rows, which keeps repeated and
-quantised values (sensor samples, small integers, heavy hitters) cheap.
-For groups with billions of distinct values use the approximate form,
-whose memory is fixed by its accuracy.
+position q(n-1), as NumPy and pandas do by default.  A group's values are
+never gathered in one task.  A fixed-size sketch first brackets each wanted
+position between two values.  A second pass counts: values inside a bracket
+keep their own count, and all others are only added up between brackets.
+What remains to be sorted per group is a few values in ten thousand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Relative rank error of the sketch that brackets exact quantiles.
+SKETCH_ERROR = 1e-4
+
 
 def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """One row per group: ``n`` non-null values and one column per quantile."""
     gc = list(group_cols)
-    vals = long_df.where(F.col(value_col).isNotNull())
-    counts = vals.groupBy(*gc, value_col).agg(F.count(F.lit(1)).alias("__freq"))
-    q = F.percentile(F.col(value_col), F.array(*[F.lit(float(p)) for p in probs]),
-                     F.col("__freq"))
-    agg = counts.groupBy(*gc).agg(F.sum("__freq").alias("n"), q.alias("__q"))
-    return agg.select(*gc, "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
+    v = F.col("__v")
+    values = long_df.where(F.col(value_col).isNotNull()).select(*gc, F.col(value_col).alias("__v"))
+    # A bracket reaches two errors to each side, so at least one error is left as a margin.
+    # Where that margin is below two positions, the bracket is the whole group.
+    edges = [min(max(p + d * SKETCH_ERROR, 0.0), 1.0) for p in probs for d in (-2, 2)]
+    sketch = values.groupBy(*gc).agg(
+        F.count(F.lit(1)).alias("n"), F.min(v).alias("__min"), F.max(v).alias("__max"),
+        F.percentile_approx(v, edges, int(1 / SKETCH_ERROR)).alias("__edges"))
+    few = F.col("n") * SKETCH_ERROR < 2
+    ends = []
+    for i in range(len(probs)):
+        ends += [F.when(few, F.col("__min")).otherwise(F.col("__edges")[2 * i]).alias(f"__lo{i}"),
+                 F.when(few, F.col("__max")).otherwise(F.col("__edges")[2 * i + 1]).alias(f"__hi{i}")]
+    brackets = sketch.select(*[F.col(c).alias(f"__g{i}") for i, c in enumerate(gc)], "n", *ends)
+    same_group = [F.col(c).eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate(gc)]
+    inside, below = F.lit(False), [F.lit(None).cast("double")] * 2
+    for i in range(len(probs)):
+        inside = inside | v.between(F.col(f"__lo{i}"), F.col(f"__hi{i}"))
+        below.append(F.when(v > F.col(f"__hi{i}"), F.col(f"__hi{i}")))
+    # Values between brackets count for the end of the bracket below them, or NULL.
+    counts = values.join(brackets, same_group).select(
+        *gc, "n", F.when(inside, v).otherwise(F.greatest(*below)).alias("__v")
+    ).groupBy(*gc, "n", "__v").agg(F.count(F.lit(1)).alias("__rows"))
+    up_to = Window.partitionBy(*gc).orderBy(F.asc_nulls_first("__v")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("__upto", F.sum("__rows").over(up_to))
+
+    def quantile(p: float):
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        low = F.min(F.when(F.col("__upto") > F.floor(position), v))
+        high = F.min(F.when(F.col("__upto") > F.ceil(position), v))
+        part = position - F.floor(position)
+        return F.when(low == high, low).otherwise(low * (1 - part) + high * part)
+
+    return ranked.groupBy(*gc, "n").agg(
+        *[quantile(p).alias(name) for p, name in zip(probs, names)])
 
 
 def approx_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -5,9 +5,7 @@ of all rows.  Every job here therefore (a) filters to the needed variables
 before the first shuffle, (b) de-duplicates on the sample key, which
 spreads a hot file over all tasks because the key includes the sample
 index, and (c) aggregates per signal with map-side partial aggregation, so
-a hot signal costs one partial row per task.  Quantiles use the
-distinct-value form in ``operators.quantiles``: samples are quantised
-sensor readings with few distinct values per signal.
+a hot signal costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -36,6 +34,16 @@ def catalog(recordings: DataFrame) -> DataFrame:
         label_from_file_name(F.col("file_name")).alias("label"))
 
 
+def chosen_variables(recordings: DataFrame) -> DataFrame:
+    """Per catalogued file name: the signal variable to ingest (if any) and the label.
+
+    Where several recordings share a name, the first by ``file_id`` with a signal counts.
+    """
+    first = F.struct(F.col("signal_var").isNull(), "file_id")
+    return catalog(recordings).groupBy(F.col("file_name").alias("source_file")).agg(
+        F.min_by("signal_var", first).alias("var_name"), F.first("label").alias("label"))
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """One row per (file, variable, index), NaN as NULL; copies count once."""
     return samples.dropDuplicates(list(SAMPLE_KEY)).select(
@@ -49,9 +57,8 @@ def ingest(recordings: DataFrame, samples: DataFrame) -> DataFrame:
     execution, which broadcasts it when its measured size is small and
     otherwise splits skewed sample partitions of a shuffled join.
     """
-    cat = catalog(recordings).where(F.col("signal_var").isNotNull()).select(
-        F.col("file_name").alias("source_file"), F.col("signal_var").alias("var_name"), "label")
-    picked = samples.select(*SAMPLE_KEY, "value").join(cat, ["source_file", "var_name"])
+    picked = samples.select(*SAMPLE_KEY, "value").join(
+        chosen_variables(recordings), ["source_file", "var_name"])
     return picked.dropDuplicates(["source_file", "sample_idx"]).select(
         "source_file", "sample_idx", nan_to_null(F.col("value")).alias("value"), "label")
 
@@ -72,15 +79,16 @@ def ingest_report(recordings: DataFrame, samples: DataFrame) -> DataFrame:
     """Per catalogued file: ingested variable, samples, missing and repeated rows."""
     cat = catalog(recordings)
     chosen = cat.where(F.col("signal_var").isNotNull()).select(
-        F.col("file_name").alias("source_file"), F.col("signal_var").alias("var_name"))
+        F.col("file_name").alias("source_file"), F.col("signal_var").alias("var_name")).distinct()
     rows = samples.select(*SAMPLE_KEY, "value").join(chosen, ["source_file", "var_name"])
     missing = F.col("value").isNull() | F.isnan("value")
-    per_sample = rows.groupBy("source_file", "sample_idx").agg(
+    per_sample = rows.groupBy("source_file", "var_name", "sample_idx").agg(
         F.count(F.lit(1)).alias("rows"), F.max(missing.cast("int")).alias("miss"))
-    per_file = per_sample.groupBy("source_file").agg(
+    per_file = per_sample.groupBy("source_file", "var_name").agg(
         F.count(F.lit(1)).alias("n_samples"), F.sum("rows").alias("n_rows"),
         F.sum("miss").alias("n_missing"))
-    out = cat.join(per_file, cat.file_name == per_file.source_file, "left")
+    out = cat.join(per_file, (cat.file_name == per_file.source_file)
+                   & (cat.signal_var == per_file.var_name), "left")
     n_samples = F.coalesce(F.col("n_samples"), F.lit(0)).cast("long")
     status = (F.when(F.col("signal_var").isNull(), F.lit("no_signal"))
               .when(n_samples == 0, F.lit("no_samples")).otherwise(F.lit("ok")))

@@ -104,14 +104,12 @@ def _fit(kind: str, p: _Prepared):
 
 
 def _evaluate(model, kind: str, p: _Prepared) -> dict:
-    bundle_like = ModelBundle(kind, model, p.classes, list(FEATURES), p.params)
     probs = model.probabilities(p.test.select("row_id", "label", "features"))
     classes = F.array(*[F.lit(c) for c in p.classes])
     pred = probs.select(F.lit(kind).alias("model"), "label", F.element_at(
         classes, F.array_position("prob", F.array_max("prob")).cast("int")).alias("predicted"))
     cells = metrics.cell_counts(pred, "model", "label", "predicted")
     row = metrics.accuracy(cells).join(metrics.weighted_metrics(cells), "g").first()
-    del bundle_like
     return {"accuracy": float(row["accuracy"]), "precision": float(row["precision"]),
             "recall": float(row["recall"]), "f1": float(row["f1"])}
 
@@ -165,21 +163,9 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- serving
 
-def load_serving_model(spark: SparkSession, tables_dir: str, train_if_missing: bool = True
-                       ) -> ModelBundle:
-    """The saved random forest for this input folder.
-
-    With ``train_if_missing`` the forest is trained first when no bundle
-    has been saved yet; otherwise a missing bundle raises.
-    """
-    path = model_dir(spark, tables_dir, SERVING_MODEL)
-    try:
-        return ModelBundle.load(spark, path)
-    except FileNotFoundError:
-        if not train_if_missing:
-            raise
-    train_models(spark, tables_dir, (SERVING_MODEL,))
-    return ModelBundle.load(spark, path)
+def load_serving_model(spark: SparkSession, tables_dir: str) -> ModelBundle:
+    """The random forest saved for this input folder; raises if none is saved."""
+    return ModelBundle.load(spark, model_dir(spark, tables_dir, SERVING_MODEL))
 
 
 def evaluate_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import nan_to_null
-from signalframe.operators.signals import catalog
+from signalframe.operators.signals import chosen_variables
 from signalframe.streaming.common import read_batches, read_stream, run_until_caught_up, write_batch
 
 SAMPLES_SCHEMA = "source_file string, sample_idx long, value double, label string"
@@ -18,31 +18,28 @@ def ingest_samples(spark: SparkSession, samples_source: str, recordings: DataFra
 
     The sample stream is joined with the static catalogue; the streaming
     de-duplication keeps one row per (file, index) across all batches, its
-    state in the checkpoint (RocksDB-backed, so it spills to disk).  Rows
-    of files missing from the catalogue are counted per batch into a report.
+    state in the checkpoint (RocksDB-backed, so it spills to disk).  A second
+    query counts the rows of files missing from the catalogue into a report,
+    repeated rows included.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    cat = catalog(recordings)
-    chosen = cat.where(F.col("signal_var").isNotNull()).select(
-        F.col("file_name").alias("source_file"), F.col("signal_var").alias("var_name"), "label")
-    names = cat.select(F.col("file_name").alias("source_file"), F.lit(True).alias("listed"))
+    chosen = chosen_variables(recordings)
     stream = read_stream(spark, samples_source).select("source_file", "var_name", "sample_idx", "value")
-    tagged = stream.join(names, "source_file", "left")
     table = f"{out_dir}/samples"
-    report = f"{out_dir}/uncatalogued"
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        write_batch(b.where(F.col("listed").isNull()).groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("n_rows")), report, batch_id)
-        picked = b.where(F.col("listed")).join(chosen, ["source_file", "var_name"]).select(
-            "source_file", "sample_idx", nan_to_null(F.col("value")).alias("value"), "label")
-        write_batch(picked, table, batch_id)
-        b.unpersist()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("source_file", "sample_idx", nan_to_null(F.col("value")).alias("value"),
+                                 "label"), table, batch_id)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows")),
+                    f"{out_dir}/uncatalogued", batch_id)
 
     # Exact copies share every column, so de-duplicating on the sample key
     # keeps the same value whichever copy arrives first.
-    uniq = tagged.dropDuplicates(["source_file", "var_name", "sample_idx"])
-    run_until_caught_up(uniq, f"{out_dir}/checkpoint", each)
+    uniq = stream.join(chosen, ["source_file", "var_name"]).dropDuplicates(["source_file", "sample_idx"])
+    run_until_caught_up(stream.join(chosen, "source_file", "left_anti"),
+                        f"{out_dir}/uncatalogued_checkpoint", report)
+    run_until_caught_up(uniq, f"{out_dir}/checkpoint", append)
     return read_batches(spark, table, SAMPLES_SCHEMA)

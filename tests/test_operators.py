@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from signalframe.operators import metrics, profile
 from signalframe.operators.compare import baseline_delta
 from signalframe.operators.correlation import correlation_matrix
+from signalframe.operators.quantiles import exact_quantiles
+from signalframe.operators.signals import ingest, ingest_report
 
 
 def _col(spark, values, extra=None):
@@ -121,3 +123,54 @@ def test_empty_table_profiles(spark):
     assert profile.histogram(df, ["x"]).count() == 0
     d = profile.describe(df, ["x"]).first()
     assert d["count"] == 0 and d["mean"] is None
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 1_000, 60_000])
+def test_exact_quantiles_match_numpy(spark, n):
+    rng = np.random.default_rng(n)
+    groups = {
+        "continuous": rng.normal(size=n), "skewed": np.exp(rng.normal(scale=9, size=n)),
+        "constant": np.full(n, 0.1), "repeated": rng.integers(0, 4, n).astype(float),
+        "hot": np.where(rng.random(n) < 0.6, 5.0, rng.normal(5, 1e-6, n)),
+    }
+    table = pd.concat([pd.DataFrame({"g": g, "v": v}) for g, v in groups.items()])
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 1.0]
+    names = ["q0", "q1", "q25", "q50", "q75", "q100"]
+    got = exact_quantiles(spark.createDataFrame(table), ["g"], "v", probs, names).collect()
+    assert {r["g"] for r in got} == set(groups)
+    for r in got:
+        assert r["n"] == n
+        np.testing.assert_allclose([r[c] for c in names], np.quantile(groups[r["g"]], probs), rtol=1e-12)
+
+
+def test_correlation_of_constant_columns_is_null(spark):
+    rows = [("a", 0.1, float(i), None if i % 3 else 0.7) for i in range(50)]
+    rows += [("b", 0.1 + i, float(i), float(i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "label string, x double, y double, z double").repartition(3)
+    cols = ["x", "y", "z"]
+    by_class = {(r["label"], r["feature_a"], r["feature_b"]): r["r"]
+                for r in correlation_matrix(df, cols, "label").collect()}
+    assert [by_class["a", "x", c] for c in cols] == [None] * 3
+    assert by_class["a", "z", "y"] is None and by_class["a", "y", "y"] == pytest.approx(1)
+    assert by_class["b", "x", "z"] == pytest.approx(1)
+    overall = {(r["feature_a"], r["feature_b"]): r["r"] for r in correlation_matrix(df, cols).collect()}
+    expected = df.toPandas()[cols].corr()
+    assert all(overall[a, b] == pytest.approx(expected.loc[a, b]) for a in cols for b in cols)
+
+
+def test_baseline_delta_of_an_empty_table_fails(spark):
+    df = spark.createDataFrame([], "label string, x double")
+    with pytest.raises(Exception, match="no rows of baseline class"):
+        baseline_delta(df, cols=["x"]).collect()
+
+
+def test_repeated_file_names_add_no_samples(spark):
+    recordings = spark.createDataFrame(
+        [(1, "Normal_1.mat", ["X097_DE_time"]), (2, "Normal_1.mat", ["X097_DE_time"])],
+        "file_id long, file_name string, var_names array<string>")
+    samples = spark.createDataFrame(
+        [("Normal_1.mat", "X097_DE_time", i, 1.0) for i in (0, 1, 1)],
+        "source_file string, var_name string, sample_idx long, value double")
+    assert ingest(recordings, samples).count() == 2
+    report = ingest_report(recordings, samples).collect()
+    assert [(r["n_samples"], r["n_repeated"]) for r in report] == [(2, 1)] * 2

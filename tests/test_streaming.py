@@ -71,3 +71,20 @@ def test_late_predictions_count_in_their_own_day(spark, tmp_path):
             1).write.mode("append").parquet(source)
         days = accuracy_by_day(spark, source, out).collect()
     assert sorted((r.day.month, r.n_scored) for r in days) == [(1, 2), (3, 1)]
+
+
+def test_sample_ingest_reports_all_uncatalogued_rows(spark, tmp_path):
+    from signalframe.streaming.samples import ingest_samples
+
+    recordings = spark.createDataFrame(
+        [(1, "Normal_1.mat", ["X097"]), (2, "Normal_1.mat", ["X097"])],
+        "file_id long, file_name string, var_names array<string>")
+    rows = [("Normal_1.mat", "X097", 0, 1.0)] * 2 + [("unknown.mat", "X097", 0, 1.0)] * 3
+    source, out = str(tmp_path / "samples"), str(tmp_path / "out")
+    for _ in range(2):
+        spark.createDataFrame(rows, "source_file string, var_name string, sample_idx long, value double"
+                              ).coalesce(1).write.mode("append").parquet(source)
+        ingested = ingest_samples(spark, source, recordings, out)
+    assert ingested.count() == 1
+    report = spark.read.parquet(f"{out}/uncatalogued/*")
+    assert sum(r.n_rows for r in report.collect()) == 6
