@@ -18,7 +18,7 @@ from signalframe.functions.numbers import DECIMAL_LITERAL, trim_space
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Add ``text`` (without one trailing CR), ``blank`` and ``fields``."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return lines.select("upload_id", "line_no", text.alias("text")).select(
         "*", (trim_space(F.col("text")) == "").alias("blank"),
         F.split(F.col("text"), ",", -1).alias("fields"))

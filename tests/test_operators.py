@@ -8,6 +8,7 @@ from signalframe.operators.compare import baseline_delta
 from signalframe.operators.correlation import correlation_matrix
 from signalframe.operators.quantiles import exact_quantiles
 from signalframe.operators.signals import ingest, ingest_report
+from signalframe.operators.uploads import clean_lines
 
 
 def _col(spark, values, extra=None):
@@ -174,3 +175,10 @@ def test_repeated_file_names_add_no_samples(spark):
     assert ingest(recordings, samples).count() == 2
     report = ingest_report(recordings, samples).collect()
     assert [(r["n_samples"], r["n_repeated"]) for r in report] == [(2, 1)] * 2
+
+
+def test_upload_lines_lose_one_carriage_return(spark):
+    lines = spark.createDataFrame([(1, 1, "1,2\r\r"), (1, 2, "1,2\r"), (1, 3, "1,2")],
+                                  "upload_id long, line_no long, line string")
+    got = {r["line_no"]: r["text"] for r in clean_lines(lines).collect()}
+    assert got == {1: "1,2\r", 2: "1,2", 3: "1,2"}
