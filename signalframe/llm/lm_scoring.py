@@ -1,120 +1,186 @@
 """Cross-entropy difference: is a text more like a target than like the corpus at large?
 
-Two n-gram models are trained, one on target texts and one on all texts. They are matched:
-both use the same vocabulary and order, and the background counts are scaled to the
-target's size, so that smoothing acts alike. A text's score is the mean over its
+Two word n-gram models are compared, one of target texts and one of all texts. They are
+matched: both use the same vocabulary and order, and the background counts are scaled to
+the target's size, so that smoothing acts alike. A text's score is the mean over its
 tokens of the target model's loss minus the background model's. The lower it is, the
 more the text resembles the target.
 
-The tokens are characters folded into a small fixed vocabulary. So the models cover
-every text of any language, all counts are exact, and a model has the same bounded size for
-any corpus.
+The vocabulary is every token of every text, so the models grow with the corpus. Their
+counts are therefore Spark tables, joined to the runs of tokens of each text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from signalframe.llm.words import TextSlice, text_slices
+from signalframe.llm.words import (
+    ALPHANUMERIC, NOT_SPACE, TextSlice, Words, gram_hashes, text_slices,
+)
+from signalframe.session import checkpoint_dir
 from signalframe.sources.tables import table_path
 
-ORDER = 4
-# Letters share a token with their capitals, digits one token, and so on; the bytes of
-# non-ASCII characters are spread over the last tokens.
-_SHARED = ["0123456789", " \t", "\n\r\x0b\x0c", ".", ",", ";:", "!?", "'\"`", "()[]{}", "-_", "|/\\",
-           "<>=+", "#*$%&@^~"]
-VOCABULARY = 48
-_TOKEN = np.arange(256) % (VOCABULARY - 40) + 40
-_TOKEN[:128] = 39
-for _k, _letter in enumerate("abcdefghijklmnopqrstuvwxyz"):
-    _TOKEN[[ord(_letter), ord(_letter.upper())]] = _k
-for _k, _members in enumerate(_SHARED):
-    _TOKEN[[ord(c) for c in _members]] = 26 + _k
-
-_CELLS = VOCABULARY ** ORDER
-_COUNT_BYTES = 8 << 20
-
-
-def _grams(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Number and text of each run of ``ORDER`` tokens within a text."""
-    tokens = _TOKEN[part.data]
-    n = max(0, len(tokens) - ORDER + 1)
-    grams = np.zeros(n, dtype=np.int64)
-    for k in range(ORDER):
-        grams = grams * VOCABULARY + tokens[k:k + n]
-    text = np.repeat(np.arange(len(part)), np.diff(part.offsets))
-    inside = text[:n] == text[ORDER - 1:]
-    return grams[inside], text[:n][inside]
-
-
-def count_grams(texts: DataFrame) -> np.ndarray:
-    """How often each token run occurs in all texts of ``texts(text)``."""
+ORDER = 3
+RUN = ["w1", "w2", "w3"]
+MODELS = ["target", "background"]
+# Stands before the first word of a text.
+_START = np.uint64(0)
+
+_SPACE, _WORD, _SYMBOL, _SINGLE = range(4)
+_KIND = np.where(ALPHANUMERIC, _WORD, np.where(NOT_SPACE, _SYMBOL, _SPACE)).astype(np.uint8)
+_KIND[:0x20] = _KIND[0x7F] = _SPACE
+
+
+def split_tokens(part: TextSlice) -> Words:
+    """Words, runs of ASCII symbols, and single characters of scripts written without spaces."""
+    data = part.data
+    kind = _KIND[data]
+    if len(data) and data.max() >= 0xE0:
+        after = np.append(data[1:], 0)
+        # General punctuation to Han characters, and all characters of four bytes.
+        alone = ((data >= 0xE2) & (data <= 0xE9)) | (data >= 0xF0)
+        # Thai and Lao, Burmese, Khmer.
+        alone |= (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)
+        alone |= (data == 0xE1) & (((after >= 0x80) & (after <= 0x82)) | (after == 0x9E) | (after == 0x9F))
+        lead = np.flatnonzero(alone)
+        for k in range(4):
+            own = lead if k < 3 else lead[data[lead] >= 0xF0]
+            kind[own + k] = _SINGLE
+    else:
+        lead = np.empty(0, dtype=np.int64)
+    new = np.ones(len(data) + 1, dtype=bool)
+    new[1:-1] = kind[1:] != kind[:-1]
+    new[part.offsets] = True
+    new[lead] = True
+    borders = np.flatnonzero(new)
+    start, end = borders[:-1], borders[1:]
+    used = kind[start] != _SPACE
+    start, end = start[used], end[used]
+    return Words(start, end, np.searchsorted(start, part.offsets), data)
+
+
+def _runs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """The ``ORDER`` token hashes that end at each token, and the text of each token."""
+    tokens = split_tokens(part)
+    hashes, text = tokens.hashes(), tokens.text_of_word()
+    place = np.arange(len(hashes)) - tokens.borders[text]
+    runs = np.full((ORDER, len(hashes)), _START)
+    for back in range(ORDER):
+        runs[ORDER - 1 - back, back:] = hashes[:len(hashes) - back]
+        runs[ORDER - 1 - back, place < back] = _START
+    return runs, text
+
+
+def _distinct(runs: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and count of each different run; equal runs with another ``text`` differ."""
+    key = gram_hashes(np.vstack([runs, text.astype(np.uint64)]).T.ravel(), ORDER + 1)[::ORDER + 1]
+    _, first, n = np.unique(key, return_index=True, return_counts=True)
+    return first, n
+
+
+def _run_counts(texts: DataFrame, model: str | None) -> DataFrame:
+    """Token runs of ``texts(text)`` counted for ``model``, or for none, per slice of texts."""
     def count(batches):
-        totals = np.zeros(_CELLS, dtype=np.int64)
         for batch in batches:
-            for part in text_slices(batch.column(0), _COUNT_BYTES):
-                totals += np.bincount(_grams(part)[0], minlength=_CELLS)
-        used = np.flatnonzero(totals)
-        for i in range(0, len(used), 100_000):
-            some = used[i:i + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[some])], names=["gram", "n"])
+            for part in text_slices(batch.column(0)):
+                runs, text = _runs(part)
+                first, n = _distinct(runs, np.zeros_like(text))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(r[first].view(np.int64)) for r in runs] + [pa.array(n)], names=[*RUN, "n"])
 
-    counts = np.zeros(_CELLS)
-    # At most one row per possible run, whatever the corpus.
-    rows = (texts.select("text").mapInArrow(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n"))).toArrow()
-    counts[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    return counts
+    return texts.select("text").mapInArrow(count, "w1 long, w2 long, w3 long, n long").select(
+        *RUN, *(F.col("n").alias(m) if m == model else F.lit(0).cast("long").alias(m) for m in MODELS))
 
 
-def losses(counts: np.ndarray, prior: float = 5.0) -> np.ndarray:
-    """-log P(last token | tokens before) of every run.
+def _sums(counts: DataFrame, *keys: str, suffix: str = "") -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(m).alias(m + suffix) for m in MODELS))
 
-    Each order is smoothed with the next lower one, which weighs as much as ``prior``
-    observations; the lowest is smoothed with equal shares.
-    """
-    chance = np.full(VOCABULARY, 1 / VOCABULARY)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, VOCABULARY ** order).sum(axis=0).reshape(-1, VOCABULARY)
-        lower = np.tile(chance.reshape(-1, VOCABULARY), (len(own) // max(1, chance.size // VOCABULARY), 1))
-        chance = (own + prior * lower) / (own.sum(axis=1, keepdims=True) + prior)
-    return -np.log(chance).ravel().astype(np.float32)
 
+def train_difference(target: DataFrame, background: DataFrame) -> DataFrame:
+    """How often each run stands in every text of each: w1, w2, w3, target, background."""
+    return _sums(_run_counts(target, "target").unionAll(_run_counts(background, "background")), *RUN)
 
-def train_difference(target: DataFrame, background: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Losses of the target and the background model, trained on every text of each."""
-    wanted, all_texts = count_grams(target), count_grams(background)
-    scale = wanted.sum() / max(1.0, all_texts.sum())
-    return losses(wanted), losses(all_texts * scale)
 
+def losses(counts: DataFrame, prior: float = 5.0, share: float = 0.1) -> DataFrame:
+    """-log P(last token | tokens before) of every run: w1, w2, w3, target_loss, background_loss.
 
-def score_texts(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    Each order is smoothed with the next lower one, which weighs as much as ``prior``
+    observations; the lowest is smoothed with equal shares, ``share`` observations for each
+    token of the vocabulary.
+    """
+    # Both tables are read several times; the runs are not to be counted again each time.
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    pairs = _sums(counts, "w2", "w3").checkpoint()
+    words = _sums(pairs, "w3")
+    # A single row.
+    sizes = F.broadcast(words.agg(F.count("*").alias("vocabulary"),
+                                  *(F.sum(m).alias(f"{m}_size") for m in MODELS)))
+    scale = {"target": F.lit(1.0), "background": F.col("target_size") / F.greatest("background_size", F.lit(1))}
+
+    def chance(model: str, before: str, lower: Column, weight: Column = F.lit(prior)) -> Column:
+        return ((F.col(model) * scale[model] + weight * lower)
+                / (F.col(model + before) * scale[model] + weight))
+
+    single = words.join(sizes).select("w3", *(
+        chance(m, "_size", 1 / F.col("vocabulary"), share * F.col("vocabulary")).alias(f"{m}_lower")
+        for m in MODELS))
+    double = (pairs.join(single, "w3").join(_sums(pairs, "w2", suffix="_before"), "w2").join(sizes)
+              .select("w2", "w3", *(chance(m, "_before", F.col(f"{m}_lower")).alias(f"{m}_lower") for m in MODELS)))
+    return (counts.join(double, ["w2", "w3"])
+            .join(_sums(counts, "w1", "w2", suffix="_before"), ["w1", "w2"]).join(sizes)
+            .select(*RUN, *((-F.log(chance(m, "_before", F.col(f"{m}_lower")))).alias(f"{m}_loss")
+                            for m in MODELS)))
+
+
+def _mean_losses(docs: DataFrame, kept: list[str], table: DataFrame) -> DataFrame:
+    """The columns ``kept`` of ``docs`` and ``lm``; ``table`` has the losses of all their runs."""
+    def count(batches):
+        names = ["row", *RUN, "n", "n_tokens", "kept"]
+        for batch in batches:
+            rows, texts, own = batch.columns
+            for part in text_slices(texts):
+                runs, text = _runs(part)
+                first, n = _distinct(runs, text)
+                here = rows.slice(part.first, len(part))
+                yield pa.RecordBatch.from_arrays(
+                    [here.take(pa.array(text[first])), *(pa.array(r[first].view(np.int64)) for r in runs),
+                     pa.array(n), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), own.type)], names=names)
+                # One row for the text itself. No run ends with a start, so it matches none.
+                zeros = pa.array(np.zeros(len(part), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [here, here, zeros, zeros, zeros, pa.array(np.diff(np.searchsorted(
+                        text, np.arange(len(part) + 1)))), own.slice(part.first, len(part))], names=names)
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*kept).alias("kept"))
+    schema = StructType([StructField(c, LongType()) for c in ["row", *RUN, "n", "n_tokens"]]
+                        + [StructField("kept", numbered.schema["kept"].dataType)])
+    run = F.xxhash64(*RUN).alias("run")
+    sums = (numbered.mapInArrow(count, schema).select("row", run, "n", "n_tokens", "kept")
+            .join(table.select(run, *(f"{m}_loss" for m in MODELS)), "run", "left")
+            .groupBy("row").agg(
+                F.first("kept", ignorenulls=True).alias("kept"), F.max("n_tokens").alias("n_tokens"),
+                *((F.coalesce(F.sum(F.col("n") * F.col(f"{m}_loss")), F.lit(0.0))
+                   / F.greatest(F.max("n_tokens"), F.lit(1))).alias(f"{m}_loss") for m in MODELS)))
+    return sums.select("kept.*", F.struct(
+        "n_tokens", "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("difference")).alias("lm"))
+
+
+def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """``docs`` with a struct ``lm``: n_tokens, target_loss, background_loss and difference.
 
-    The losses are means in nats per predicted token. Texts too short to predict a
-    token, null and empty ones included, have n_tokens 0 and losses 0. Every row stays,
-    with all its columns; a column named ``lm`` is replaced.
+    ``counts`` comes from ``train_difference``. The losses are means in nats per token.
+    Texts without a token, null and empty ones included, have n_tokens 0 and losses 0.
+    Every row stays, with all its columns; a column named ``lm`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("n_tokens long, target_loss double, background_loss double, difference double")
-    def score(texts: pa.Array) -> pa.Array:
-        n, sums = np.zeros(len(texts), dtype=np.int64), np.zeros((2, len(texts)))
-        for part in text_slices(texts):
-            grams, text = _grams(part)
-            own = slice(part.first, part.first + len(part))
-            n[own] = np.bincount(text, minlength=len(part))
-            for k in range(2):
-                sums[k, own] = np.bincount(text, shared.value[k][grams], minlength=len(part))
-        target, background = sums / np.maximum(n, 1)
-        return pa.StructArray.from_arrays(
-            [pa.array(x) for x in (n, target, background, target - background)],
-            names=["n_tokens", "target_loss", "background_loss", "difference"])
-
-    return docs.withColumn("lm", score("text"))
+    # Runs that neither model has seen join the vocabulary with a count of 0.
+    every = _sums(counts.unionAll(_run_counts(docs, None)), *RUN)
+    return _mean_losses(docs, docs.drop("lm").columns, losses(every))
 
 
 def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,4 +188,5 @@ def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return score_texts(docs, train_difference(good, docs)).select("doc_id", "lm.*")
+    # The background holds every run of every document.
+    return _mean_losses(docs, ["doc_id"], losses(train_difference(good, docs))).select("doc_id", "lm.*")

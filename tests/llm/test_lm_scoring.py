@@ -1,7 +1,10 @@
-import numpy as np
+import math
+from itertools import product
 
-from signalframe.llm import lm_scoring
-from signalframe.llm.lm_scoring import document_lm_scores, losses, score_texts, train_difference
+import pyarrow as pa
+
+from signalframe.llm.lm_scoring import document_lm_scores, losses, score_texts, split_tokens, train_difference
+from signalframe.llm.words import text_slices
 
 GOOD = "the cat sat on the mat and the dog ran to the cat "
 OTHER = "zq xx 99 || ## qz xq zz || 17 "
@@ -14,17 +17,42 @@ def test_texts_like_the_target_score_lower(spark, make_docs, save_docs):
         spark, save_docs(documents=make_docs(texts), labels=labels)).collect())
     assert len(rows) == len(texts)
     assert rows[40].difference < 0 < rows[41].difference
-    assert [r.n_tokens for r in rows[40:45]] == [8, 8, 0, 0, 0]
+    assert [r.n_tokens for r in rows[40:45]] == [3, 4, 0, 0, 1]
     for r in rows:
         assert abs(r.target_loss - r.background_loss - r.difference) < 1e-9
 
 
-def test_model_is_a_distribution_and_uses_its_counts():
-    counts = np.zeros(lm_scoring._CELLS)
-    counts[:5] = 1000
-    chance = np.exp(-losses(counts).astype(float)).reshape(-1, lm_scoring.VOCABULARY)
-    assert np.allclose(chance.sum(axis=1), 1, atol=1e-4)
-    assert np.allclose(chance[0, :5], 0.2, atol=0.01)
+def test_model_is_a_distribution_and_uses_its_counts(spark):
+    counts = spark.createDataFrame(
+        [(a, b, c, 1000 * (a == b == 1 and c <= 5), a * b * c % 7) for a, b, c in product(range(1, 9), repeat=3)],
+        "w1 long, w2 long, w3 long, target long, background long")
+    rows = losses(counts).collect()
+    for a, b in product(range(1, 9), repeat=2):
+        own = [r for r in rows if (r.w1, r.w2) == (a, b)]
+        assert len(own) == 8
+        for k in ("target_loss", "background_loss"):
+            assert abs(sum(math.exp(-r[k]) for r in own) - 1) < 1e-9
+        if a == b == 1:
+            assert all(abs(math.exp(-r.target_loss) - 0.2) < 0.01 for r in own if r.w3 <= 5)
+
+
+def test_texts_of_the_same_shape_differ_by_their_words(spark, make_docs):
+    good, other = ["pay 17 now", "猫喜欢吃鱼", "no cat is on it"], ["pay 42 now", "狗追着汽车", "on it is no cat"]
+    target = make_docs(good * 5)
+    rows = score_texts(make_docs(good + other), train_difference(target, make_docs((good + other) * 5))).collect()
+    scores = {r.text: r.lm.difference for r in rows}
+    for a, b in zip(good, other):
+        assert scores[a] < -0.1 and scores[a] < scores[b] - 0.5, (a, b, scores)
+
+
+def test_tokens():
+    texts = ["It's 3.14...", "", "naïve мир", "猫 喜欢", "ไทย", " \x00a\x7f", "a", "b😀😀", "한국 말", "é"]
+    part = next(text_slices(pa.array(texts)))
+    tokens = split_tokens(part)
+    found = [bytes(part.data[a:b]).decode() for a, b in zip(tokens.start, tokens.end)]
+    assert [found[a:b] for a, b in zip(tokens.borders, tokens.borders[1:])] == [
+        ["It", "'", "s", "3", ".", "14", "..."], [], ["naïve", "мир"], ["猫", "喜", "欢"], ["ไ", "ท", "ย"],
+        ["a"], ["a"], ["b", "😀", "😀"], ["한국", "말"], ["é"]]
 
 
 def test_clashing_columns_and_empty_tables(spark, make_docs):
