@@ -1,4 +1,4 @@
-from signalframe.llm.licenses import EXACT_PHRASES, license_scan
+from signalframe.llm.licenses import EXACT_PHRASES, LICENSE_WORDING, NAMING_WORDS, license_scan
 from tests.llm.conftest import alphanumeric_words
 
 TEXTS = [
@@ -36,10 +36,28 @@ def test_wording_is_found_with_words_inserted(spark, make_docs, save_docs):
         spark, save_docs(documents=make_docs(TEXTS))).collect()}
     assert rows[9].labels == "apache-2.0"
     assert rows[10].labels == "mit" and rows[10].score == 1
+    assert rows[11].labels == "mit"
     assert rows[15].labels == "cc-by,cc-by-nc"
     assert rows[12].labels == ""
 
 
+def test_one_changed_word_is_tolerated_unless_it_names_the_license(spark, make_docs, save_docs):
+    texts, labels = ["Licensed under the Apache License 2.0"], ["apache-2.0"]
+    for label, phrase in LICENSE_WORDING.items():
+        words = phrase.split()
+        for i in range(1, len(words) - 1):
+            for new in (["other"], [], [words[i], "other"]):
+                texts.append(" ".join(words[:i] + new + words[i + 1:]))
+                named = words[i] != NAMING_WORDS.get(label) or words[i] in new
+                labels.append(label if named else None)
+    texts += ["released under the bsd license", "gnu general public license", "licensed under cc by 4 0"]
+    labels += [None] * 3
+    rows = license_scan(spark, save_docs(documents=make_docs(texts))).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        assert set(r.labels.split(",")) & set(LICENSE_WORDING) == {labels[r.doc_id]} - {None}, texts[r.doc_id]
+
+
 def test_empty_table_and_repeated_ids(spark, make_docs, save_docs):
     docs = make_docs([(1, "cc"), (1, "by cc by"), (1, "cc by")]).withColumnRenamed("source", "gram")
     rows = license_scan(spark, save_docs(documents=docs)).collect()
