@@ -42,6 +42,46 @@ def quality_report(frames: DataFrame) -> DataFrame:
         F.count_if(unknown).alias("n_unknown_label"))
 
 
+def frame_arrays(frames: DataFrame) -> DataFrame:
+    """Every frame with its own index and label; ``error`` says why a frame is no full matrix."""
+    fr = F.col("frame")
+    width = F.size(F.get(fr, F.lit(0)))
+    even = F.forall(fr, lambda r: r.isNotNull() & (F.size(r) == width))
+    error = (F.when(fr.isNull(), "null frame").when(F.size(fr) == 0, "empty frame")
+             .when(~F.coalesce(even, F.lit(False)), "ragged frame"))
+    return frames.select("source_npz", "frame_idx", "frame", "label_original", error.alias("error"))
+
+
+def array_catalog(frames: DataFrame) -> DataFrame:
+    """Per array file, key and frame shape: number of values, their statistics and a preview.
+
+    ``shape`` is frames x rows x columns for the key ``data``, with null rows and columns
+    for frames that have an ``error``, and the number of labels for ``labels``. Null and NaN
+    cells count as values but not in the statistics. The preview is the start of the first frame.
+    """
+    arrays = frame_arrays(frames)
+    fr, good = F.col("frame"), F.col("error").isNull()
+    cells = arrays.select(
+        "source_npz", "frame_idx", "error",
+        F.when(good, F.size(fr)).cast("long").alias("rows"),
+        F.when(good, F.size(F.get(fr, F.lit(0)))).cast("long").alias("columns"),
+        F.slice(F.get(fr, F.lit(0)), 1, 5).alias("start"),
+        F.posexplode_outer(F.flatten(F.filter(fr, lambda r: r.isNotNull()))).alias("place", "cell"))
+    first = F.coalesce(F.col("place"), F.lit(0)) == 0
+    value = F.when(~F.isnan("cell"), F.col("cell"))
+    data = cells.groupBy("source_npz", "rows", "columns", "error").agg(
+        F.count_if(first).alias("n_frames"), F.count("place").alias("n_values"),
+        F.min(value).alias("min"), F.max(value).alias("max"), F.avg(value).alias("mean"),
+        F.stddev_pop(value).alias("std"),
+        F.min(F.when(first, F.struct("frame_idx", "start")))["start"].alias("preview"),
+    ).select("source_npz", F.lit("data").alias("key"), F.array("n_frames", "rows", "columns").alias("shape"),
+             F.lit("double").alias("dtype"), "n_values", "min", "max", "mean", "std", "preview", "error")
+    labels = arrays.groupBy("source_npz").agg(F.count(F.lit(1)).alias("n_values")).select(
+        "source_npz", F.lit("labels").alias("key"), F.array("n_values").alias("shape"),
+        F.lit("string").alias("dtype"), "n_values")
+    return data.unionByName(labels, allowMissingColumns=True)
+
+
 def class_baseline(frames: DataFrame, baseline: str = BASELINE_CLASS) -> DataFrame:
     """Per class and statistic: mean over usable frames minus the Normal mean."""
     usable = frames.where(frame_is_usable("frame"))

@@ -24,3 +24,11 @@ def frame_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frame_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames.class_baseline(read_table(spark, tables_dir, "signal_frames"))
+
+
+def read_frame_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frames.frame_arrays(read_table(spark, tables_dir, "signal_frames"))
+
+
+def catalog_array_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frames.array_catalog(read_table(spark, tables_dir, "signal_frames"))
