@@ -10,8 +10,9 @@ trusting a hash, the job gives each such text one integer that only equal texts
    This repeats until one name is left of each text. Texts of the same length take the same
    number of steps, so length and name together identify a text without any collision.
 
-Names meet in joins on blocks and pairs. Counts are combined before they are shuffled, and
-adaptive execution splits the join of a block that very many texts contain.
+Names meet in joins on blocks and pairs. Counts are combined before they are shuffled. They are
+joined back on another column than they were grouped by, so that the join has a shuffle of its
+own, which adaptive execution splits where very many texts share a block.
 """
 
 from __future__ import annotations
@@ -88,14 +89,18 @@ def exact_copies(docs: DataFrame) -> DataFrame:
                 F.substring(F.col("text").cast("binary"), 1, BLOCK).alias("head"))
         .checkpoint()
     )
-    shared = rows.groupBy("n_bytes", "head").count().where("count > 1")
-    candidates = rows.join(shared, ["n_bytes", "head"], "left_semi").select("row", "n_bytes").checkpoint()
+    # A collision of this hash only means that a text without copies is named too.
+    start = F.xxhash64("n_bytes", "head").alias("start")
+    shared = rows.groupBy("n_bytes", "head").count().where("count > 1").select(start)
+    candidates = rows.select("row", "n_bytes", start).join(shared, "start", "left_semi").select(
+        "row", "n_bytes").checkpoint()
     members = _identities(docs.select("row", "text"), candidates).join(
         rows.select("row", "doc_id", "n_chars"), "row")
+    identity = F.struct("n_bytes", "name").alias("identity")
     first = F.struct((-F.col("n_chars")).alias("n"), F.isnull("doc_id").alias("no_id"), "doc_id", "row")
     groups = members.groupBy("n_bytes", "name").agg(
-        F.count("*").alias("size"), F.min(first).alias("keep"))
-    grouped = members.join(groups, ["n_bytes", "name"]).select("row", "size", "keep")
+        F.count("*").alias("size"), F.min(first).alias("keep")).select(identity, "size", "keep")
+    grouped = members.select("row", identity).join(groups, "identity").select("row", "size", "keep")
     return rows.join(grouped, "row", "left").select(
         "doc_id",
         F.when(F.col("keep").isNull(), F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
