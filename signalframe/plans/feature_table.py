@@ -18,7 +18,7 @@ from signalframe.operators.correlation import correlation_matrix as pairwise_cor
 from signalframe.operators.reshape import melt, pivot_classes
 from signalframe.session import dataset_dir
 from signalframe.sources import feature_text
-from signalframe.sources.tables import read_table, read_written, write_table
+from signalframe.sources.tables import publish_table, read_table
 
 FIRST_TEN = FEATURES[:10]
 
@@ -40,8 +40,7 @@ def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed feature table (replacing any earlier copy) and read it back."""
     path = dataset_dir(spark, tables_dir, "tables", "typed_features")
-    write_table(typed(spark, tables_dir), path)
-    return read_written(spark, path)
+    return publish_table(typed(spark, tables_dir), path)
 
 
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators import frames
 from signalframe.session import dataset_dir
-from signalframe.sources.tables import read_table, read_written, write_table
+from signalframe.sources.tables import publish_table, read_table
 
 
 def prepare_frame_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count frames per raw label, featurise every frame and write the feature table."""
     fr = read_table(spark, tables_dir, "signal_frames")
     out = dataset_dir(spark, tables_dir, "tables")
-    write_table(frames.raw_label_counts(fr), f"{out}/frame_raw_label_counts")
-    write_table(frames.frame_features(fr), f"{out}/frame_features")
-    return read_written(spark, f"{out}/frame_features")
+    publish_table(frames.raw_label_counts(fr), f"{out}/frame_raw_label_counts")
+    return publish_table(frames.frame_features(fr), f"{out}/frame_features")
 
 
 def frame_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

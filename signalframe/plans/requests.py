@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalframe.operators import requests as req
 from signalframe.operators import uploads
 from signalframe.session import dataset_dir
-from signalframe.sources.tables import read_table, read_written, write_table
+from signalframe.sources.tables import publish_table, read_table
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,13 +18,14 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict per request; rejected ones are also written to a quarantine table."""
     out = dataset_dir(spark, tables_dir, "tables")
-    first = req.validated(req.first_deliveries(_requests(spark, tables_dir)))
-    write_table(first.where(F.col("status") == "rejected").select(
-        "request_id", "received_at", "client_ref", "body", "error_code"),
-        f"{out}/requests_quarantine")
-    write_table(first.select("request_id", "n_features", "status", "error_code"),
-                f"{out}/request_verdicts")
-    return read_written(spark, f"{out}/request_verdicts")
+    judged = req.validated(req.first_deliveries(_requests(spark, tables_dir)))
+    # Only rejected requests keep their body, so that the quarantine needs no second check.
+    verdicts = publish_table(judged.select(
+        "request_id", "n_features", "status", "error_code", "received_at", "client_ref",
+        F.when(F.col("status") == "rejected", F.col("body")).alias("body")), f"{out}/request_verdicts")
+    publish_table(verdicts.where(F.col("status") == "rejected").select(
+        "request_id", "received_at", "client_ref", "body", "error_code"), f"{out}/requests_quarantine")
+    return verdicts.select("request_id", "n_features", "status", "error_code")
 
 
 def late_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,12 +39,11 @@ def approx_distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict per upload; rejected uploads and their reasons are also written."""
     out = dataset_dir(spark, tables_dir, "tables")
-    verdicts = uploads.upload_verdicts(read_table(spark, tables_dir, "upload_lines"))
-    write_table(verdicts, f"{out}/upload_verdicts")
-    v = read_written(spark, f"{out}/upload_verdicts")
-    write_table(v.where(F.col("status") == "rejected").select("upload_id", "reason"),
-                f"{out}/uploads_rejected")
-    return v
+    verdicts = publish_table(uploads.upload_verdicts(read_table(spark, tables_dir, "upload_lines")),
+                             f"{out}/upload_verdicts")
+    publish_table(verdicts.where(F.col("status") == "rejected").select("upload_id", "reason"),
+                  f"{out}/uploads_rejected")
+    return verdicts
 
 
 def catalog_upload_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.operators import signals
 from signalframe.session import dataset_dir
-from signalframe.sources.tables import read_table, read_written, write_table
+from signalframe.sources.tables import publish_table, read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -22,10 +22,9 @@ def ingest_signal_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rec, samples = _inputs(spark, tables_dir)
     out = dataset_dir(spark, tables_dir, "tables")
-    write_table(signals.ingest(rec, samples), f"{out}/samples")
-    write_table(signals.files_without_signal(rec), f"{out}/samples_skipped_files")
-    write_table(signals.uncatalogued_samples(rec, samples), f"{out}/samples_uncatalogued")
-    return read_written(spark, f"{out}/samples")
+    publish_table(signals.files_without_signal(rec), f"{out}/samples_skipped_files")
+    publish_table(signals.uncatalogued_samples(rec, samples), f"{out}/samples_uncatalogued")
+    return publish_table(signals.ingest(rec, samples), f"{out}/samples")
 
 
 def recording_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:

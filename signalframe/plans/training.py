@@ -18,9 +18,10 @@ from signalframe.models import prepare
 from signalframe.models.bundle import ModelBundle
 from signalframe.models.classifiers import Boosted, Forest, KernelSVM, Logistic
 from signalframe.operators import metrics
-from signalframe.operators.uploads import data_rows, upload_verdicts
+from signalframe.operators.uploads import data_rows
+from signalframe.plans.requests import validate_uploads
 from signalframe.session import dataset_dir
-from signalframe.sources.tables import read_table, read_written, write_table
+from signalframe.sources.tables import publish_table, read_table
 
 SERVING_MODEL = "random_forest"
 METRIC_COLUMNS = ("model", "accuracy", "precision", "recall", "f1", "n_train", "n_test")
@@ -33,8 +34,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with their split, written once and read back."""
     path = dataset_dir(spark, tables_dir, "tables", "split")
-    write_table(prepare.stratified_split(training_rows(spark, tables_dir)), path)
-    return read_written(spark, path)
+    return publish_table(prepare.stratified_split(training_rows(spark, tables_dir)), path)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +137,7 @@ def train_models(spark: SparkSession, tables_dir: str, kinds=MODEL_ORDER) -> Dat
               "n_train long, n_test long")
     out = spark.createDataFrame(rows, schema)
     path = dataset_dir(spark, tables_dir, "tables", "model_metrics_" + "_".join(kinds))
-    write_table(out, path)
-    return read_written(spark, path)
+    return publish_table(out, path)
 
 
 def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,13 +191,8 @@ def score_upload_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = load_serving_model(spark, tables_dir)
     lines = read_table(spark, tables_dir, "upload_lines")
     out = dataset_dir(spark, tables_dir, "tables")
-    verdicts = upload_verdicts(lines)
-    write_table(verdicts, f"{out}/upload_verdicts")
-    v = read_written(spark, f"{out}/upload_verdicts")
-    write_table(v.where(F.col("status") == "rejected").select("upload_id", "reason"),
-                f"{out}/uploads_rejected")
-    write_table(v.where(F.col("status") == "accepted").select("upload_id", "n_rows"),
-                f"{out}/uploads_accepted_rows")
-    accepted = v.where(F.col("status") == "accepted").select("upload_id")
+    accepted = publish_table(
+        validate_uploads(spark, tables_dir).where(F.col("status") == "accepted").select("upload_id", "n_rows"),
+        f"{out}/uploads_accepted_rows")
     rows = data_rows(lines.join(accepted, "upload_id", "left_semi"))
     return bundle.score_arrays(rows, "features", keep=["upload_id", "row_index"])

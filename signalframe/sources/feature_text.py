@@ -31,14 +31,14 @@ def typed_features(raw: DataFrame, key: str = KEY,
     dropped.  ``carry`` columns pass through unchanged.
     """
     cols = [c for c in carry if c in raw.columns]
-    rows = distinct_rows(raw.select(key, *FEATURES, *cols), key)
-    # Trim each cell once in its own projection, then test and cast it.
-    trimmed = rows.select(F.col(key), *[trim_space(F.col(f)).alias(f) for f in FEATURES],
-                          *[F.col(c) for c in cols])
-    return trimmed.select(
+    # Trim each cell once in its own projection, then test and cast it. Copies go afterwards,
+    # so that numbers are shuffled and not their text.
+    trimmed = raw.select(F.col(key), *[trim_space(F.col(f)).alias(f) for f in FEATURES],
+                         *[F.col(c) for c in cols])
+    return distinct_rows(trimmed.select(
         F.col(key), *[parse_trimmed(F.col(f)).alias(f) for f in FEATURES],
         *[F.col(c) for c in cols],
-    )
+    ), key)
 
 
 def labelled_features(raw: DataFrame, key: str = KEY) -> DataFrame:

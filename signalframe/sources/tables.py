@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalframe.session import apply_job_settings
@@ -22,24 +25,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Write a table, replacing any earlier copy at ``path``.
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the table at ``path`` and return that version.
 
-    CSV output carries a header row; Parquet is the default because it keeps
-    the schema and supports pushdown for later readers.
+    A version has a folder of its own, and its name is listed once it is complete. So a job
+    that stops half-way leaves the last complete version current, and whoever reads an earlier
+    version is never disturbed. Versions that nobody reads any more can be deleted by age: their
+    names begin with the time of writing.
     """
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read back a table written by ``write_table``."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "true")
-    return reader.load(path)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{path}/data/{version}")
+    listed = df.sparkSession.createDataFrame([(version,)], "version string")
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return df.sparkSession.read.parquet(f"{path}/data/{version}")
+
+
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the complete versions of a published table, oldest first."""
+    return [r[0] for r in spark.read.parquet(f"{path}/versions").orderBy("version").collect()]
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    return spark.read.parquet(f"{path}/data/{table_versions(spark, path)[-1]}")
