@@ -7,7 +7,7 @@ task gathers the values of a column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +28,9 @@ def numeric_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema if isinstance(f.dataType, T.NumericType)]
 
 
-def _missing(column: Column, kind: T.DataType) -> Column:
+def _missing(column: str, kind: T.DataType) -> str:
     floating = isinstance(kind, (T.FloatType, T.DoubleType))
-    return column.isNull() | F.isnan(column) if floating else column.isNull()
+    return f"({column} IS NULL OR isnan({column}))" if floating else f"({column} IS NULL)"
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -43,24 +43,28 @@ def profile_columns(df: DataFrame) -> DataFrame:
     Rows count as often as they are stored.
     """
     fields, label, numeric = df.schema.fields, label_column(df.schema), numeric_columns(df.schema)
-    # By position, so that names with dots or names that differ in case do no harm.
+    # By position, so that names with dots or names that differ in case do no harm. Wide tables
+    # take hundreds of expressions, which are parsed much faster than built one call at a time.
     data = df.toDF(*(f"c{i}" for i in range(len(fields))))
-    kinds = [f.dataType for f in fields]
-    value = [F.col(f"c{i}").cast("double") if fields[i].name in numeric else F.lit(None).cast("double")
-             for i in range(len(fields))]
-    finite = [F.when(~F.isnan(v) & (F.abs(v) != float("inf")), v) for v in value]
-    counted = data.agg(F.count(F.lit(1)).alias("n_rows"), *(F.struct(
-        F.count_if(_missing(F.col(f"c{i}"), kinds[i])).alias("n_missing"), F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")).alias(f"c{i}")
-        for i, v in enumerate(finite)))
-    columns = counted.select("n_rows", F.inline(F.array(*(F.struct(
-        F.lit(i).alias("place"), F.lit(f.name).alias("column_name"), F.lit(f.name == label).alias("is_label"),
-        F.lit(f.name in numeric).alias("is_numeric"), F.col(f"c{i}").alias("about"))
-        for i, f in enumerate(fields)))))
+    numbers = [i for i, f in enumerate(fields) if f.name in numeric]
+    finite = ["CAST(NULL AS DOUBLE)"] * len(fields)
+    for i in numbers:
+        v = f"CAST(c{i} AS DOUBLE)"
+        finite[i] = f"CASE WHEN NOT isnan({v}) AND abs({v}) < double('inf') THEN {v} END"
+    counted = data.selectExpr(
+        *(f"{_missing(f'c{i}', f.dataType)} AS m{i}" for i, f in enumerate(fields)),
+        *(f"{v} AS v{i}" for i, v in enumerate(finite))
+    ).groupBy().agg(F.expr("count(1)").alias("n_rows"), *(F.expr(
+        f"struct(count_if(m{i}) AS n_missing, avg(v{i}) AS mean, stddev_samp(v{i}) AS std, "
+        f"min(v{i}) AS min, max(v{i}) AS max)").alias(f"c{i}") for i in range(len(fields))))
+    about = F.array(*(F.expr(f"struct({i} AS place, {f.name == label} AS is_label, "
+                             f"{f.name in numeric} AS is_numeric, c{i} AS about)")
+                      for i, f in enumerate(fields)))
+    names = F.array(*(F.lit(f.name) for f in fields))
+    columns = counted.select("n_rows", F.inline(about)).withColumn("column_name", names[F.col("place")])
     if numeric:
-        long = data.select(F.inline(F.array(*(
-            F.struct(F.lit(i).alias("place"), v.alias("value")) for i, v in enumerate(finite)
-            if fields[i].name in numeric))))
+        long = data.selectExpr("inline(array({}))".format(", ".join(
+            f"struct({i} AS place, {finite[i]} AS value)" for i in numbers)))
         quartiles = exact_quantiles(long, ["place"], "value", list(QUARTILES.values()), list(QUARTILES))
         columns = columns.join(quartiles.drop("n"), "place", "left")
     else:
@@ -71,8 +75,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     else:
         at = df.schema.names.index(label)
         own = F.col(f"c{at}")
-        classes = data.where(~_missing(own, kinds[at])).groupBy(
-            own.cast("string") if isinstance(kinds[at], T.MapType) else own).count()
+        classes = data.where(f"NOT {_missing(f'c{at}', fields[at].dataType)}").groupBy(
+            own.cast("string") if isinstance(fields[at].dataType, T.MapType) else own).count()
         columns = columns.join(classes.agg(
             F.lit(at).alias("place"), F.count("count").alias("n_classes"),
             (F.max("count") / F.min("count")).alias("imbalance")), "place", "left")
