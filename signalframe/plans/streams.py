@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalframe.plans.training import load_serving_model
 from signalframe.session import dataset_dir
 from signalframe.sources.tables import read_table, table_path
-from signalframe.streaming import predictions, requests, samples
+from signalframe.streaming import live_accuracy, predictions, requests, samples
 
 
 def _out(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -49,3 +49,11 @@ def score_request_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     bundle = load_serving_model(spark, tables_dir)
     return requests.score_requests(spark, table_path(tables_dir, "scoring_requests"),
                                    _out(spark, tables_dir, "score_requests"), bundle)
+
+
+def live_scoring_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    read_table(spark, tables_dir, "scoring_requests")
+    bundle = load_serving_model(spark, tables_dir)
+    return live_accuracy.live_accuracy(
+        spark, table_path(tables_dir, "scoring_requests"), table_path(tables_dir, "request_outcomes"),
+        _out(spark, tables_dir, "live_accuracy"), bundle)

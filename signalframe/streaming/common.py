@@ -10,6 +10,23 @@ from pyspark.sql.utils import AnalysisException
 BATCH_COLUMN = "batch_id"
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings that keeps stream state in RocksDB.
+
+    State that grows with the number of keys then lies on disk and not in executor memory.
+    The caller's own session is left as it is.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.") and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return session
+
+
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A Parquet table (file or folder) as a streaming source with its own schema.
 
@@ -32,23 +49,16 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All micro-batches written to ``table``, without the batch column."""
+def read_batches(spark: SparkSession, table: str, schema: str | None = None,
+                 keep_batch: bool = False) -> DataFrame:
+    """All micro-batches written to ``table``, without the batch column unless it is wanted."""
     try:
         df = spark.read.parquet(table)
     except AnalysisException:
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COLUMN)
-
-
-def table_exists(spark: SparkSession, table: str) -> bool:
-    try:
-        spark.read.parquet(table).schema
-        return True
-    except AnalysisException:
-        return False
+    return df if keep_batch else df.drop(BATCH_COLUMN)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str,

@@ -1,47 +1,50 @@
-"""Streams over scoring requests: first deliveries, hourly status, scoring."""
+"""Streams over scoring requests: first deliveries, hourly status, scoring.
+
+A request may be delivered several times, and an earlier delivery may arrive in a later batch.
+The earliest one known of each request is therefore kept as stream state. A batch emits a request
+only when it is new or when the batch brings an earlier delivery of it, so the output is appended
+and no batch reads earlier output. Where a request was emitted again, readers take the earlier delivery.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.operators.requests import first_deliveries, validated
+from signalframe.operators.requests import DELIVERY_COLUMNS, first_deliveries, validated
 from signalframe.streaming.common import (
-    BATCH_COLUMN, read_batches, read_stream, run_until_caught_up, table_exists, write_batch,
+    BATCH_COLUMN, read_batches, read_stream, run_until_caught_up, stream_session, write_batch,
 )
 
 KEPT_SCHEMA = ("request_id long, sent_at timestamp, received_at timestamp, "
                "client_ref string, body string")
+RESULT_SCHEMA = ("request_id long, status string, prediction string, confidence double, "
+                 "probabilities map<string,double>")
 
 
-def _new_first_deliveries(spark: SparkSession, batch: DataFrame, kept: str, batch_id: int) -> DataFrame:
-    """First delivery of each request in the batch not already kept by an earlier batch.
+def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Requests of a stream whose earliest delivery came with the current batch (update mode).
 
-    A batch that is replayed after a stop finds its own rows written; they do not count.
+    The time of the batch is the last field compared. So the state of a request changes only for
+    a truly earlier delivery, and a repeated one leaves the time of its first batch in place.
     """
-    firsts = first_deliveries(batch)
-    if table_exists(spark, kept):
-        seen = spark.read.parquet(kept).where(F.col(BATCH_COLUMN) < batch_id).select("request_id")
-        firsts = firsts.join(seen, "request_id", "left_anti")
-    return firsts
+    best = F.min(F.struct("received_at", "body", "client_ref", "sent_at", "batch_time"))
+    return (deliveries.withColumn("batch_time", F.current_timestamp())
+            .groupBy("request_id").agg(best.alias("d"))
+            .where(F.col("d.batch_time") == F.current_timestamp())
+            .select("request_id", "d.sent_at", "d.received_at", "d.client_ref", "d.body"))
 
 
 def dedupe_requests(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
-    """Append the first received copy of each request to ``out_dir/kept``.
+    """Keep the first received copy of each request in ``out_dir/kept``.
 
-    Inside a micro-batch the earliest delivery wins (ties by body, gateway,
-    client time); across batches a request already kept is never emitted
-    again, because each batch is anti-joined with the kept table.
+    The earliest delivery wins over all batches, ties by body, gateway and client time.
     """
-    kept = f"{out_dir}/kept"
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = _new_first_deliveries(spark, batch, kept, batch_id).persist()
-        write_batch(rows, kept, batch_id)
-        rows.unpersist()
-
-    run_until_caught_up(read_stream(spark, source), f"{out_dir}/checkpoint", each)
-    return read_batches(spark, kept, KEPT_SCHEMA)
+    stream = read_stream(stream_session(spark), source).select(*DELIVERY_COLUMNS)
+    run_until_caught_up(earliest_deliveries(stream), f"{out_dir}/checkpoint",
+                        lambda batch, batch_id: write_batch(batch, f"{out_dir}/kept", batch_id),
+                        output_mode="update")
+    return first_deliveries(read_batches(spark, f"{out_dir}/kept", KEPT_SCHEMA))
 
 
 def status_counts(spark: SparkSession, source: str, out_dir: str,
@@ -67,18 +70,17 @@ def status_counts(spark: SparkSession, source: str, out_dir: str,
 
 
 def score_requests(spark: SparkSession, source: str, out_dir: str, bundle) -> DataFrame:
-    """Score each request once, on its first delivery, with a loaded model bundle.
+    """Score each request on its earliest delivery with a loaded model bundle.
 
     Valid requests get prediction, confidence and a probability map; the
     others get status 'error' and go to the quarantine table with their
-    error code.
+    error code. A request is scored again only if an earlier delivery of it turns up.
     """
     results = f"{out_dir}/results"
     quarantine = f"{out_dir}/quarantine"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        firsts = _new_first_deliveries(spark, batch, results, batch_id)
-        v = validated(firsts).persist()
+        v = validated(batch).persist()
         ok = v.where(F.col("error_code") == "ok")
         scored = bundle.score_arrays(ok, "features", keep=["request_id"]).select(
             "request_id", F.lit("success").alias("status"), "prediction", "confidence",
@@ -93,6 +95,8 @@ def score_requests(spark: SparkSession, source: str, out_dir: str, bundle) -> Da
         write_batch(scored.unionByName(errors), results, batch_id)
         v.unpersist()
 
-    run_until_caught_up(read_stream(spark, source), f"{out_dir}/checkpoint", each)
-    return read_batches(spark, results, "request_id long, status string, prediction string, "
-                                        "confidence double, probabilities map<string,double>")
+    stream = read_stream(stream_session(spark), source).select(*DELIVERY_COLUMNS)
+    run_until_caught_up(earliest_deliveries(stream), f"{out_dir}/checkpoint", each, output_mode="update")
+    written = read_batches(spark, results, f"{RESULT_SCHEMA}, {BATCH_COLUMN} long", keep_batch=True)
+    row = F.struct("status", "prediction", "confidence", "probabilities")
+    return written.groupBy("request_id").agg(F.max_by(row, BATCH_COLUMN).alias("r")).select("request_id", "r.*")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from signalframe.functions.numbers import nan_to_null
 from signalframe.operators.signals import chosen_variables
-from signalframe.streaming.common import read_batches, read_stream, run_until_caught_up, write_batch
+from signalframe.streaming.common import (
+    read_batches, read_stream, run_until_caught_up, stream_session, write_batch,
+)
 
 SAMPLES_SCHEMA = "source_file string, sample_idx long, value double, label string"
 
@@ -22,10 +24,8 @@ def ingest_samples(spark: SparkSession, samples_source: str, recordings: DataFra
     query counts the rows of files missing from the catalogue into a report,
     repeated rows included.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     chosen = chosen_variables(recordings)
-    stream = read_stream(spark, samples_source).select("source_file", "var_name", "sample_idx", "value")
+    stream = read_stream(stream_session(spark), samples_source).select("source_file", "var_name", "sample_idx", "value")
     table = f"{out_dir}/samples"
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -46,18 +46,73 @@ def test_status_counts_stream_matches_batch(spark):
     assert got == {("gw-01", _t(0)): (1, 1, 0), ("gw-01", _t(1)): (2, 1, 1), ("gw-01", _t(2)): (1, 1, 0)}
 
 
-def test_replayed_batch_keeps_its_requests(spark, tmp_path):
-    from signalframe.streaming.requests import KEPT_SCHEMA, _new_first_deliveries
-    from signalframe.streaming.common import write_batch
-
-    kept = str(tmp_path / "kept")
-    row = lambda i: (i, None, None, "gw", "{}")
-    first, second = (spark.createDataFrame([row(i) for i in ids], KEPT_SCHEMA) for ids in ([1, 2], [2, 3]))
-    write_batch(_new_first_deliveries(spark, first, kept, 0), kept, 0)
-    write_batch(_new_first_deliveries(spark, second, kept, 1), kept, 1)
-    # Stopped after the write and before the commit: the same batch comes again.
-    again = _new_first_deliveries(spark, second, kept, 1).collect()
-    assert [r.request_id for r in again] == [3]
+def test_earlier_delivery_in_a_later_batch_wins(spark, tmp_path):
+    source, out = str(tmp_path / "requests"), str(tmp_path / "out")
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        return sorted((r.request_id, r.received_at) for r in dedupe_requests(spark, source, out).collect())
+
+    written = lambda: spark.read.parquet(f"{out}/kept").count()
+    deliver((1, None, _t(5), "gw-01", BODY), (2, None, _t(1), "gw-01", None))
+    assert deliver((1, None, _t(3), "gw-01", BODY), (2, None, _t(1), "gw-01", None)) == [(1, _t(3)), (2, _t(1))]
+    assert written() == 3  # the exact copy of request 2 was not emitted again
+    assert deliver((1, None, _t(4), "gw-01", BODY), (3, None, _t(9), "gw-02", "{}")) == [
+        (1, _t(3)), (2, _t(1)), (3, _t(9))]
+    assert written() == 4
+
+
+class FakeModel:
+    """Stands in for a saved forest: predicts Ball where the first feature is above 0.5."""
+
+    def score_arrays(self, df, array_col, keep):
+        from pyspark.sql import functions as F
+        p = F.when(F.col(array_col)[0] > 0.5, "Ball").otherwise("Normal")
+        return df.select(*keep, p.alias("prediction"), F.lit(1.0).alias("confidence"),
+                         F.create_map(p, F.lit(1.0)).alias("probabilities"))
+
+
+# Made-up requests that the model above calls Ball.
+BALL = BODY.replace("0.5", "0.9")
+
+
+def test_scores_follow_the_earliest_delivery(spark, tmp_path):
+    from signalframe.streaming.requests import score_requests
+
+    source, out = str(tmp_path / "requests"), str(tmp_path / "out")
+    for hour, body in ((5, BODY), (3, BALL), (4, "{}")):
+        rows = [(1, None, _t(hour), "gw-01", body), (2, None, _t(1), "gw-01", "{}")]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        got = score_requests(spark, source, out, FakeModel()).collect()
+        assert sorted((r.request_id, r.status, r.prediction) for r in got) == [
+            (1, "success", "Normal" if hour == 5 else "Ball"), (2, "error", None)]
+
+
+def test_live_accuracy_joins_streams_in_any_order(spark, tmp_path):
+    from signalframe.streaming.live_accuracy import live_accuracy
+
+    requests, outcomes, out = (str(tmp_path / name) for name in ("requests", "outcomes", "out"))
+    week = lambda n: dt.datetime(2026, 1, 7 + 7 * n, 8)
+    monday = lambda n: dt.date(2026, 1, 5 + 7 * n)
+
+    def run(deliveries, found):
+        for rows, schema, path in ((deliveries, SCHEMA, requests), (
+                found, "request_id long, inspected_at timestamp, actual string", outcomes)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        rows = live_accuracy(spark, requests, outcomes, out, FakeModel()).collect()
+        return {r.week_start: tuple(r)[1:] for r in rows}
+
+    # An outcome before its request, a request before its outcome, a rejected and an unknown one.
+    assert run([(1, None, week(0), "g", BODY), (3, None, week(0), "g", "{}")],
+               [(2, week(1), "Ball"), (3, week(1), "Ball"), (9, week(1), "Ball"), (1, week(1), None)]) == {
+        monday(0): (1, 0, 0, None)}
+    # After a restart the missing sides arrive, with repeated rows.
+    assert run([(2, None, week(1), "g", BALL)] * 2, [(1, week(2), "Ball")] * 2) == {
+        monday(0): (1, 1, 0, 0.0), monday(1): (1, 1, 1, 1.0)}
+    # An earlier delivery moves request 2 to the week before.
+    assert run([(2, None, week(0), "g", BALL), (1, None, week(2), "g", BALL)], []) == {
+        monday(0): (2, 2, 1, 0.5)}
+    assert run([], []) == {monday(0): (2, 2, 1, 0.5)}
 
 
 def test_late_predictions_count_in_their_own_day(spark, tmp_path):
