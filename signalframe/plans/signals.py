@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalframe.operators import signals
+from signalframe.operators import recordings, signals
 from signalframe.session import dataset_dir
 from signalframe.sources.tables import publish_table, read_table
 
@@ -43,3 +43,13 @@ def approx_signal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     rec, samples = _inputs(spark, tables_dir)
     return signals.class_baseline(rec, samples)
+
+
+def signal_frames_from_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the frames that the ingested signals are cut into."""
+    frames = recordings.recording_frames(*_inputs(spark, tables_dir))
+    return publish_table(frames, dataset_dir(spark, tables_dir, "tables", "recording_frames"))
+
+
+def vibration_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recordings.vibration_indicators(*_inputs(spark, tables_dir))

@@ -18,6 +18,9 @@ from signalframe.models import prepare
 from signalframe.models.bundle import ModelBundle
 from signalframe.models.classifiers import Boosted, Forest, KernelSVM, Logistic
 from signalframe.operators import metrics
+from signalframe.operators.drift import distribution_shift
+from signalframe.operators.requests import first_deliveries, validated
+from signalframe.operators.reshape import melt
 from signalframe.operators.uploads import data_rows
 from signalframe.plans.requests import validate_uploads
 from signalframe.session import dataset_dir
@@ -160,6 +163,21 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_models(spark, tables_dir, MODEL_ORDER)
 
 
+# ---------------------------------------------------------------- monitoring
+
+def feature_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of the valid requests of a week has moved from the training rows."""
+    requests = validated(first_deliveries(read_table(spark, tables_dir, "scoring_requests")))
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    values = requests.where("error_code = 'ok'").select(
+        F.date_trunc("week", "received_at").cast("date").alias("week_start"),
+        F.inline(F.arrays_zip(names.alias("feature"), F.col("features").alias("value"))))
+    known = melt(training_rows(spark, tables_dir), ["row_id"]).select("feature", "value")
+    return distribution_shift(values, known, "week_start").select(
+        "week_start", "feature", F.col("n").alias("n_requests"), F.col("n_reference").alias("n_train"),
+        F.col("mean").alias("week_mean"), F.col("reference_mean").alias("train_mean"), "shift")
+
+
 # ---------------------------------------------------------------- serving
 
 def load_serving_model(spark: SparkSession, tables_dir: str) -> ModelBundle:
