@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES
@@ -32,3 +32,20 @@ def pivot_classes(long_df: DataFrame, row: str, col: str, value: str,
     pivot values, and every class gets a column even when absent.
     """
     return long_df.groupBy(row).pivot(col, list(classes)).agg(F.first(value))
+
+
+def numbered(df: DataFrame, groups: Sequence[str], block: Column, order: Sequence[str | Column],
+             name: str = "number") -> DataFrame:
+    """Number the rows of each group from 0 without gathering a group in one task.
+
+    ``block`` must rise with the order, so that lower blocks hold earlier rows. Rows are counted by
+    block and ranked inside their block only.
+    """
+    keys = [*groups, "__block"]
+    rows = df.withColumn("__block", block)
+    lower = Window.partitionBy(*groups).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys).agg(F.count("*").alias("__n")).select(
+        *keys, F.coalesce(F.sum("__n").over(lower), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    return rows.withColumn("__place", place).join(before, keys).select(
+        *df.columns, (F.col("__before") + F.col("__place")).alias(name))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from signalframe.config import N_FEATURES
 from signalframe.functions.numbers import DECIMAL_LITERAL, trim_space
+from signalframe.operators.reshape import numbered
 
 # Lines of an upload that one task ranks.
 BLOCK_LINES = 100_000
@@ -63,16 +64,10 @@ def data_rows(lines: DataFrame) -> DataFrame:
 
     Lines are counted by block and ranked inside their block only, so no task holds an upload.
     """
-    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
-    c = clean_lines(lines).where((F.col("line_no") > 0) & ~F.col("blank")).select("*", block)
-    before = Window.partitionBy("upload_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = c.groupBy("upload_id", "block").agg(F.count("*").alias("n")).select(
-        "upload_id", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("upload_id", "block").orderBy("line_no"))
-    return c.select("upload_id", "block", "fields", place.alias("place")).join(
-        offsets, ["upload_id", "block"]).select(
-        "upload_id", (F.col("offset") + F.col("place") - 1).cast("long").alias("row_index"),
-        numeric_fields(F.col("fields")).alias("features"))
+    c = clean_lines(lines).where((F.col("line_no") > 0) & ~F.col("blank"))
+    rows = numbered(c.select("upload_id", "line_no", "fields"), ["upload_id"],
+                    F.floor(F.col("line_no") / BLOCK_LINES), ["line_no"], "row_index")
+    return rows.select("upload_id", "row_index", numeric_fields(F.col("fields")).alias("features"))
 
 
 def catalog_uploads(lines: DataFrame, n_names: int = 10, n_rows: int = 3) -> DataFrame:
