@@ -25,14 +25,14 @@ TEXTS = [
 ]
 
 
-def brute(texts):
+def brute(texts, size=400):
     raw = [(t or "").encode() for t in texts]
-    seen = Counter(r[i:i + 400] for r in raw for i in range(len(r) - 399))
+    seen = Counter(r[i:i + size] for r in raw for i in range(len(r) - size + 1))
     for r in raw:
         gone = [False] * len(r)
-        for i in range(len(r) - 399):
-            if seen[r[i:i + 400]] > 1:
-                gone[i:i + 400] = [True] * 400
+        for i in range(len(r) - size + 1):
+            if seen[r[i:i + size]] > 1:
+                gone[i:i + size] = [True] * size
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         kept = bytes(b for b, g in zip(r, gone) if not g)
         yield len(r), sum(gone), spans, hashlib.sha256(kept).hexdigest()
@@ -45,6 +45,11 @@ def test_matches_a_plain_search(spark, make_docs, save_docs, monkeypatch, piece)
     assert [tuple(r)[1:] for r in rows] == list(brute(TEXTS))
 
 
+def test_shorter_strings(make_docs):
+    found = remove_repeated_text(make_docs(TEXTS), 60, 20).orderBy("doc_id").collect()
+    assert [(r.repeats.n_removed, r.repeats.n_spans) for r in found] == [x[1:3] for x in brute(TEXTS, 60)]
+
+
 def test_odd_rows_and_text_stays_valid(make_docs):
     docs = make_docs([(None, "aé" + "é" * 250), (1, "é" * 250), (1, None)]).withColumnRenamed("lang", "row")
     out = remove_repeated_text(docs).withColumn("text", whole_characters("repeats.kept"))
