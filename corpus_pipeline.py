@@ -20,9 +20,23 @@ from signalframe.session import work_dir
 from signalframe.sources.tables import table_path
 
 
+# Shortest repeated string that is cut, in bytes: about the length of 50 short words. The second number is
+# the length of the strings by which candidates meet.
+REPEATED = (150, 50)
+
+
+def _beside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with all columns of ``docs`` packed in ``input``.
+
+    What an operator adds can then not replace a column that the documents have already.
+    """
+    columns = (F.col(f"`{c.replace('`', '``')}`") for c in docs.columns)
+    return docs.select("doc_id", "text", F.struct(*columns).alias("input"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality_ledger(docs).where(passes("v1")).select(docs.columns)
+    return quality_ledger(_beside(docs)).where(passes("v1")).select("input.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,29 +44,32 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Exactly one row of a group stays, also where doc_ids are null or repeated.
     """
-    numbered = docs.withColumn("row_number", F.monotonically_increasing_id())
+    numbered = _beside(docs).withColumn("row_number", F.monotonically_increasing_id())
     groups = near_duplicates(numbered.select(
         F.struct("doc_id", "row_number").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select("doc_id.row_number")
-    return numbered.join(first, "row_number", "left_semi").select(docs.columns)
+    return numbered.join(first, "row_number", "left_semi").select("input.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the long strings that the corpus repeats."""
-    cut = remove_repeated_text(docs).withColumn(
-        "text", F.when(F.col("repeats.n_removed") > 0, whole_characters("repeats.kept"))
-        .otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
+    # Only here is text left out of the packed columns, as it would be shuffled twice.
+    others = [c for c in docs.columns if c != "text"]
+    packed = _beside(docs).withColumn("input", F.col("input").dropFields("text"))
+    was_cut = F.col("repeats.n_removed") > 0
+    text = F.when(was_cut, whole_characters("repeats.kept")).otherwise(F.col("text"))
+    cut = remove_repeated_text(packed, *REPEATED).withColumn("text", text)
+    value = {c: F.col("input")[c] for c in others} | {"text": F.col("text")}
+    if "n_chars" in value:
         kind = docs.schema["n_chars"].dataType
-        cut = cut.withColumn("n_chars", F.when(
-            F.col("repeats.n_removed") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+        value["n_chars"] = F.when(was_cut, F.length("text").cast(kind)).otherwise(value["n_chars"])
+    return cut.select(*(value[c].alias(c) for c in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not quote the benchmark."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return find_passages(docs, benchmark).where(~is_contaminated()).select(docs.columns)
+    return find_passages(_beside(docs), benchmark).where(~is_contaminated()).select("input.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
