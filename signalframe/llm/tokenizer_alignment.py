@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 import os
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -31,7 +32,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalframe.llm.token_counts import _byte_letters
+from signalframe.llm.token_counts import PIECE, _byte_letters
 from signalframe.session import checkpoint_dir
 from signalframe.sources.tables import table_path
 
@@ -47,22 +48,25 @@ Encode = Callable[[list[str]], list[list[int]]]
 
 
 def byte_level_tokenizer(path: str) -> tuple[Encode, list[bytes]]:
-    """A byte-level .json tokenizer: its encoder of space + text, and the bytes of each token."""
-    from tokenizers import Tokenizer
+    """A byte-level .json tokenizer: its encoder of space + text, and the bytes of each token.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs tasks side by side already
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are plain text
+    The vocabulary runs in the tiktoken library, which gives the same tokens in a quarter of the
+    time. Special tokens have no rank there, so their strings in a text are plain text.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
     letters = _byte_letters()
-    pieces = [b""] * (max(tokenizer.get_vocab().values()) + 1)
-    for token, number in tokenizer.get_vocab().items():
+    pieces = [b""] * (max(model["vocab"].values()) + 1)
+    for token, number in model["vocab"].items():
         pieces[number] = bytes(letters[c] for c in token)
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        found = tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        return [x.ids for x in found]
-
-    return encode, pieces
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    # Single bytes come first, then merged tokens in the order in which merges apply.
+    ids = [model["vocab"][t] for t in (*(t for t in model["vocab"] if len(t) == 1), *merged)]
+    ranks = {pieces[number]: rank for rank, number in enumerate(ids)}
+    encoding = tiktoken.Encoding(path, pat_str=PIECE.pattern, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: [list(map(ids.__getitem__, encoding.encode_ordinary(" " + t))) for t in texts], pieces
 
 
 def piece_tokenizer(path: str) -> tuple[Encode, list[bytes]]:
@@ -111,15 +115,21 @@ class Aligner:
         a, b = (np.array([i for x in ids for i in x], dtype=np.int64) for ids in (ids_a, ids_b))
         own = np.repeat(np.arange(len(texts)), n_a)
         end_a, end_b = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
-        shared = np.intersect1d(end_a, end_b, assume_unique=True)
+        # For each place between two bytes: whether a token ends there, and how many ended before.
+        cut_a, cut_b = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), dtype=bool)
+        cut_a[end_a], cut_b[end_b] = True, True
+        both = cut_a & cut_b
+        before_a, before_b, before = (np.cumsum(cut) - cut for cut in (cut_a, cut_b, both))
         # Between two neighbouring ends of either side lies exactly one overlapping pair.
-        ends = np.union1d(end_a, end_b)
-        link_a, link_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
-        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
-        last_a, last_b = np.isin(end_a, shared, assume_unique=True), np.isin(end_b, shared, assume_unique=True)
+        ends = np.flatnonzero(cut_a | cut_b)
+        link_a, link_b = before_a[ends], before_b[ends]
+        # Tokens of each side up to the end of each group.
+        shared = np.flatnonzero(both)
+        upto_a, upto_b = (np.concatenate([[0], x[shared] + 1]) for x in (before_a, before_b))
+        last_a, last_b = both[end_a], both[end_b]
         marked = np.empty(len(a) + len(b), dtype=np.int64)
-        marked[np.arange(len(a)) + np.searchsorted(group_b, group_a)] = a + last_a * len(self.a)
-        marked[np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")] = (
+        marked[np.arange(len(a)) + upto_b[before[end_a]]] = a + last_a * len(self.a)
+        marked[np.arange(len(b)) + upto_a[before[end_b] + 1]] = (
             b + (2 * len(self.a) + last_b * len(self.b)))
         written = list(map(self.marked.__getitem__, marked.tolist()))
         borders = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
