@@ -89,16 +89,25 @@ class NeighbourModel:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     def vote(self, counts: np.ndarray) -> np.ndarray:
-        """The similarity-weighted share of label 1 among each text's nearest neighbours."""
+        """The similarity-weighted share of label 1 among each text's nearest neighbours.
+
+        All labelled texts as near as the last neighbour vote too, so row order does not matter.
+        A text without terms is judged by the labelled texts without terms, or by all if there are none.
+        """
         if not len(self.labels):
             return np.full(len(counts), 0.5)
-        cosine = self.place(counts) @ self.vectors.T
+        placed = self.place(counts)
+        cosine = placed @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
-        near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        close = np.take_along_axis(cosine, near, axis=1)
-        # Relative to the farthest of them, so that the votes differ where all are close.
-        weight = np.exp((close - close.max(axis=1, keepdims=True)) * 20)
-        return (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
+        last = -np.partition(-cosine, k - 1, axis=1)[:, k - 1]
+        # Equal texts may differ in the last digits, depending on where they stand in the matrix.
+        text, near = np.nonzero(cosine >= last[:, None] - 1e-9)
+        # Relative to the nearest of them, so that the votes differ where all are close.
+        weight = np.exp((cosine[text, near] - cosine.max(axis=1)[text]) * 20)
+        score = np.bincount(text, weight * self.labels[near], len(counts)) / np.bincount(text, weight, len(counts))
+        bare = ~self.vectors.any(axis=1)
+        score[~placed.any(axis=1)] = self.labels[bare].mean() if bare.any() else self.labels.mean()
+        return score
 
 
 def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -139,8 +148,8 @@ def train_neighbours(docs: DataFrame, sample: DataFrame) -> NeighbourModel:
 def quality_score(spark: SparkSession, model: NeighbourModel):
     """A function of a text column: from 0 to 1, how likely the text has label 1.
 
-    Null and empty texts have a zero vector, to which all labelled texts are equally near,
-    so their score says little; it is 0.5 where the model has no labelled text at all.
+    Null and empty texts get the share of label 1 among labelled texts without terms, or among
+    all labelled texts if there are none. Without any labelled text every score is 0.5.
     """
     shared = spark.sparkContext.broadcast(model)
 

@@ -1,7 +1,10 @@
 import random
 import zlib
 
-from signalframe.llm.quality_neighbours import document_quality
+import numpy as np
+import pytest
+
+from signalframe.llm.quality_neighbours import NEIGHBOURS, NeighbourModel, document_quality
 
 rnd = random.Random(8)
 
@@ -31,3 +34,23 @@ def test_without_labels_or_documents(spark, make_docs, save_docs, tmp_path):
     none = spark.createDataFrame([], "doc_id long, quality int")
     d = save_docs(documents=make_docs([(None, "a b"), (1, "a b"), (1, "a b")]), labels=none)
     assert [r.score for r in document_quality(spark, d).collect()] == [0.5] * 3
+
+
+def test_votes_match_a_plain_search_in_any_row_order():
+    gen = np.random.default_rng(1)
+    vectors = gen.normal(0, 1, (60, 4))
+    vectors = np.repeat(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 2, axis=0)  # all tied
+    labels = gen.integers(0, 2, 120).astype(float)
+    directions, weights = gen.normal(0, 1, (6, 4)), np.ones(6)
+    counts = np.concatenate([gen.integers(1, 9, (9, 6)), np.zeros((1, 6), dtype=int)])
+    for order in (np.arange(120), gen.permutation(120)):
+        model = NeighbourModel(weights, directions, vectors[order], labels[order])
+        for text, score in zip(model.place(counts), model.vote(counts)):
+            near = sorted(((round(float(text @ v), 9), y) for v, y in zip(vectors, labels)), reverse=True)
+            near = [x for x in near if x[0] >= near[NEIGHBOURS - 1][0]]
+            votes = [np.exp(20 * (c - near[0][0])) for c, _ in near]
+            plain = sum(w * y for w, (_, y) in zip(votes, near)) / sum(votes)
+            assert score == pytest.approx(plain if text.any() else labels.mean(), abs=1e-6)
+    # A labelled text without terms decides for others like it.
+    model = NeighbourModel(weights, directions, np.vstack([vectors, np.zeros(4)]), np.append(labels, 0.0))
+    assert model.vote(counts)[-1] == 0
