@@ -6,29 +6,38 @@ the target's size, so that smoothing acts alike. A text's score is the mean over
 tokens of the target model's loss minus the background model's. The lower it is, the
 more the text resembles the target.
 
-The vocabulary is every token of every text, so the models grow with the corpus. Their
-counts are therefore Spark tables, joined to the runs of tokens of each text.
+The vocabulary is every token of every text, so the models grow with the corpus. A row for
+every run of every text would need several times the corpus as shuffled data. So texts are
+tokenized once, into compressed blocks. Each block sends its different runs to the tasks that
+add them up over all blocks, and gets their counts back; counting and scoring share this
+exchange.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
-from signalframe.llm.words import (
-    ALPHANUMERIC, NOT_SPACE, TextSlice, Words, gram_hashes, text_slices,
-)
+from signalframe.llm.words import ALPHANUMERIC, NOT_SPACE, TextSlice, Words, mix, text_slices
 from signalframe.session import checkpoint_dir
 from signalframe.sources.tables import table_path
 
 ORDER = 3
-RUN = ["w1", "w2", "w3"]
 MODELS = ["target", "background"]
-# Stands before the first word of a text.
-_START = np.uint64(0)
+LM = ["n_tokens", "target_loss", "background_loss", "difference"]
+# Observations that a lower order, and each token of the vocabulary, count for.
+PRIOR, SHARE = 5.0, 0.1
+# Tokens of a block, and tokens of the corpus for each task that adds up runs.
+BLOCK_TOKENS = 1 << 21
+BUCKET_TOKENS = 1 << 20
+# Stand before the first and after the last word of a text.
+_START, _END = np.uint64(0), np.uint64(1)
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 _SPACE, _WORD, _SYMBOL, _SINGLE = range(4)
 _KIND = np.where(ALPHANUMERIC, _WORD, np.where(NOT_SPACE, _SYMBOL, _SPACE)).astype(np.uint8)
@@ -63,130 +72,218 @@ def split_tokens(part: TextSlice) -> Words:
     return Words(start, end, np.searchsorted(start, part.offsets), data)
 
 
-def _runs(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """The ``ORDER`` token hashes that end at each token, and the text of each token."""
-    tokens = split_tokens(part)
-    hashes, text = tokens.hashes(), tokens.text_of_word()
-    place = np.arange(len(hashes)) - tokens.borders[text]
-    runs = np.full((ORDER, len(hashes)), _START)
-    for back in range(ORDER):
-        runs[ORDER - 1 - back, back:] = hashes[:len(hashes) - back]
-        runs[ORDER - 1 - back, place < back] = _START
-    return runs, text
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed values; bytes of equal weight stand together, as the high ones are mostly 0."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
-def _distinct(runs: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First place and count of each different run; equal runs with another ``text`` differ."""
-    key = gram_hashes(np.vstack([runs, text.astype(np.uint64)]).T.ravel(), ORDER + 1)[::ORDER + 1]
-    _, first, n = np.unique(key, return_index=True, return_counts=True)
-    return first, n
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data.as_py()), dtype=np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _run_counts(texts: DataFrame, model: str | None) -> DataFrame:
-    """Token runs of ``texts(text)`` counted for ``model``, or for none, per slice of texts."""
-    def count(batches):
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                runs, text = _runs(part)
-                first, n = _distinct(runs, np.zeros_like(text))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(r[first].view(np.int64)) for r in runs] + [pa.array(n)], names=[*RUN, "n"])
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=np.uint64(0)))
 
-    return texts.select("text").mapInArrow(count, "w1 long, w2 long, w3 long, n long").select(
-        *RUN, *(F.col("n").alias(m) if m == model else F.lit(0).cast("long").alias(m) for m in MODELS))
 
+def _unpack_sorted(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
 
-def _sums(counts: DataFrame, *keys: str, suffix: str = "") -> DataFrame:
-    return counts.groupBy(*keys).agg(*(F.sum(m).alias(m + suffix) for m in MODELS))
 
+def _encode_block(words: np.ndarray, sizes: np.ndarray) -> dict[str, bytes]:
+    """Token hashes of whole texts as a sorted vocabulary and places in it, frequent tokens first."""
+    vocabulary, place, times = np.unique(words, return_inverse=True, return_counts=True)
+    common = np.argsort(-times, kind="stable")
+    rank = np.empty(len(common), dtype=np.uint32)
+    rank[common] = np.arange(len(common))
+    return {"vocabulary": _pack_sorted(vocabulary), "ranks": _pack(rank), "tokens": _pack(rank[place]),
+            "sizes": _pack(sizes)}
 
-def train_difference(target: DataFrame, background: DataFrame) -> DataFrame:
-    """How often each run stands in every text of each: w1, w2, w3, target, background."""
-    return _sums(_run_counts(target, "target").unionAll(_run_counts(background, "background")), *RUN)
 
+def _block_runs(block: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of a block's runs, the run of each length that ends at each token, and text sizes."""
+    vocabulary = _unpack_sorted(block["vocabulary"])
+    by_rank = np.empty_like(vocabulary)
+    by_rank[_unpack(block["ranks"], np.uint32)] = vocabulary
+    words, sizes = by_rank[_unpack(block["tokens"], np.uint32)], _unpack(block["sizes"], np.int64)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    keys = np.empty((ORDER, len(words)), dtype=np.uint64)
+    run, factor = words.copy(), np.uint64(1)
+    for back in range(ORDER):
+        if back:
+            factor = factor * _FACTOR
+            run[back:] += np.where(place[back:] >= back, words[:-back], _START) * factor
+        keys[back] = mix(run + np.uint64(back))
+    runs, at = np.unique(keys, return_inverse=True)
+    return runs, at.reshape(keys.shape), sizes
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Tokenize ``texts(text, in_target, in_background, kept)`` once, into blocks of whole texts."""
+    binary = ["vocabulary", "ranks", "tokens", "sizes"]
+    flags = ["in_target", "in_background"]
+
+    def encode(batches):
+        held, n, block = [], 0, TaskContext.get().partitionId() << 33
+
+        def written():
+            words, sizes, kept, *member = zip(*held)
+            sizes, kept = np.concatenate(sizes), pa.concat_arrays(kept)
+            member = [np.concatenate(m) for m in member]
+            packed = _encode_block(np.concatenate(words), sizes)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), *(pa.array([packed[c]], pa.binary()) for c in binary),
+                 *(pa.array([_pack(m)], pa.binary()) for m in member),
+                 *(pa.array([int(m @ x)]) for m in member for x in (sizes, np.ones_like(sizes))),
+                 pa.array([int(sizes.sum())]),
+                 pa.ListArray.from_arrays(pa.array([0, len(kept)], pa.int32()), kept)], names=names)
+
+        for batch in batches:
+            column = dict(zip(batch.schema.names, batch.columns))
+            member = [column[f].to_numpy(zero_copy_only=False).astype(np.int64) for f in flags]
+            for part in text_slices(column["text"]):
+                tokens = split_tokens(part)
+                upto = slice(part.first, part.first + len(part))
+                held.append((np.insert(tokens.hashes(), tokens.borders[1:], _END), tokens.counts + 1,
+                             column["kept"].slice(part.first, len(part)), *(m[upto] for m in member)))
+                n += len(held[-1][0])
+                if n >= BLOCK_TOKENS:
+                    yield written()
+                    held, n, block = [], 0, block + 1
+        if held:
+            yield written()
+
+    sums = [f"{m}_{x}" for m in MODELS for x in ("tokens", "texts")]
+    names = ["block", *binary, *flags, *sums, "n_tokens", "kept"]
+    schema = StructType(
+        [StructField("block", LongType()), *(StructField(c, BinaryType()) for c in binary + flags),
+         *(StructField(c, LongType()) for c in [*sums, "n_tokens"]),
+         StructField("kept", ArrayType(texts.schema["kept"].dataType))])
+    checkpoint_dir(texts.sparkSession)
+    return texts.select("text", *flags, "kept").mapInArrow(encode, schema).checkpoint()
+
+
+def _n_words(blocks: DataFrame) -> int:
+    """Different tokens in all blocks."""
+    def words(batches):
+        for batch in batches:
+            for data in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(_unpack_sorted(data).view(np.int64))], names=["word"])
 
-def losses(counts: DataFrame, prior: float = 5.0, share: float = 0.1) -> DataFrame:
-    """-log P(last token | tokens before) of every run: w1, w2, w3, target_loss, background_loss.
+    return blocks.select("vocabulary").mapInArrow(words, "word long").distinct().count()
 
-    Each order is smoothed with the next lower one, which weighs as much as ``prior``
-    observations; the lowest is smoothed with equal shares, ``share`` observations for each
-    token of the vocabulary.
+
+def _run_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+    """How often all texts of each model hold the runs of each block: block, bucket, target, background.
+
+    Each block sends every different run once, however many of its texts hold it, so a run that
+    stands everywhere is no more than one record a block. Counts come back in the order of the runs.
     """
-    # Both tables are read several times; the runs are not to be counted again each time.
-    checkpoint_dir(counts.sparkSession)
-    counts = counts.checkpoint()
-    pairs = _sums(counts, "w2", "w3").checkpoint()
-    words = _sums(pairs, "w3")
-    # A single row.
-    sizes = F.broadcast(words.agg(F.count("*").alias("vocabulary"),
-                                  *(F.sum(m).alias(f"{m}_size") for m in MODELS)))
-    scale = {"target": F.lit(1.0), "background": F.col("target_size") / F.greatest("background_size", F.lit(1))}
-
-    def chance(model: str, before: str, lower: Column, weight: Column = F.lit(prior)) -> Column:
-        return ((F.col(model) * scale[model] + weight * lower)
-                / (F.col(model + before) * scale[model] + weight))
-
-    single = words.join(sizes).select("w3", *(
-        chance(m, "_size", 1 / F.col("vocabulary"), share * F.col("vocabulary")).alias(f"{m}_lower")
-        for m in MODELS))
-    double = (pairs.join(single, "w3").join(_sums(pairs, "w2", suffix="_before"), "w2").join(sizes)
-              .select("w2", "w3", *(chance(m, "_before", F.col(f"{m}_lower")).alias(f"{m}_lower") for m in MODELS)))
-    return (counts.join(double, ["w2", "w3"])
-            .join(_sums(counts, "w1", "w2", suffix="_before"), ["w1", "w2"]).join(sizes)
-            .select(*RUN, *((-F.log(chance(m, "_before", F.col(f"{m}_lower")))).alias(f"{m}_loss")
-                            for m in MODELS)))
-
-
-def _mean_losses(docs: DataFrame, kept: list[str], table: DataFrame) -> DataFrame:
-    """The columns ``kept`` of ``docs`` and ``lm``; ``table`` has the losses of all their runs."""
-    def count(batches):
-        names = ["row", *RUN, "n", "n_tokens", "kept"]
+    def ask(batches):
         for batch in batches:
-            rows, texts, own = batch.columns
-            for part in text_slices(texts):
-                runs, text = _runs(part)
-                first, n = _distinct(runs, text)
-                here = rows.slice(part.first, len(part))
+            for i in range(len(batch)):
+                block = {name: batch.column(name)[i] for name in batch.schema.names}
+                runs, at, sizes = _block_runs(block)
+                counts = [np.bincount(at.ravel(), np.tile(np.repeat(_unpack(block[m], np.int64), sizes), ORDER),
+                                      len(runs)).astype(np.int64) for m in ("in_target", "in_background")]
+                bucket = ((runs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                first = np.flatnonzero(np.diff(bucket, prepend=-1))
+                spans = [slice(a, b) for a, b in zip(first, [*first[1:], len(runs)])]
                 yield pa.RecordBatch.from_arrays(
-                    [here.take(pa.array(text[first])), *(pa.array(r[first].view(np.int64)) for r in runs),
-                     pa.array(n), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), own.type)], names=names)
-                # One row for the text itself. No run ends with a start, so it matches none.
-                zeros = pa.array(np.zeros(len(part), dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [here, here, zeros, zeros, zeros, pa.array(np.diff(np.searchsorted(
-                        text, np.arange(len(part) + 1)))), own.slice(part.first, len(part))], names=names)
-
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*kept).alias("kept"))
-    schema = StructType([StructField(c, LongType()) for c in ["row", *RUN, "n", "n_tokens"]]
-                        + [StructField("kept", numbered.schema["kept"].dataType)])
-    run = F.xxhash64(*RUN).alias("run")
-    sums = (numbered.mapInArrow(count, schema).select("row", run, "n", "n_tokens", "kept")
-            .join(table.select(run, *(f"{m}_loss" for m in MODELS)), "run", "left")
-            .groupBy("row").agg(
-                F.first("kept", ignorenulls=True).alias("kept"), F.max("n_tokens").alias("n_tokens"),
-                *((F.coalesce(F.sum(F.col("n") * F.col(f"{m}_loss")), F.lit(0.0))
-                   / F.greatest(F.max("n_tokens"), F.lit(1))).alias(f"{m}_loss") for m in MODELS)))
-    return sums.select("kept.*", F.struct(
-        "n_tokens", "target_loss", "background_loss",
-        (F.col("target_loss") - F.col("background_loss")).alias("difference")).alias("lm"))
-
-
-def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
+                    [pa.array([block["block"].as_py()] * len(spans)), pa.array(bucket[first]),
+                     pa.array([_pack_sorted(runs[s]) for s in spans], pa.binary()),
+                     *(pa.array([_pack(c[s]) for s in spans], pa.binary()) for c in counts)],
+                    names=["block", "bucket", "runs", *MODELS])
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        runs = [_unpack_sorted(x) for x in asked["runs"]]
+        borders = np.cumsum([len(r) for r in runs])[:-1]
+        distinct, at = np.unique(np.concatenate(runs), return_inverse=True)
+        answer = [asked["block"], asked["bucket"]]
+        for m in MODELS:
+            own = np.concatenate([_unpack(x, np.int64) for x in asked[m]])
+            total = np.bincount(at, own, len(distinct)).astype(np.int64)
+            answer.append(pa.array([_pack(x) for x in np.split(total[at], borders)], pa.binary()))
+        return pa.table(answer, names=["block", "bucket", *MODELS])
+
+    return (blocks.select("block", "vocabulary", "ranks", "tokens", "sizes", "in_target", "in_background")
+            .mapInArrow(ask, "block long, bucket long, runs binary, target binary, background binary")
+            .groupBy("bucket").applyInArrow(add_up, "block long, bucket long, target binary, background binary"))
+
+
+def _losses(counts: np.ndarray, first: np.ndarray, size: int, texts: int, scale: float, n_words: int) -> np.ndarray:
+    """-log P(token | tokens before) of each token, from the counts of the runs that end there.
+
+    Each order is smoothed with the next lower one, which weighs as much as ``PRIOR`` observations;
+    the lowest is smoothed with ``SHARE`` observations of each token of the vocabulary. ``first``
+    marks the first token of each text; what stands before it has been seen once in each text.
+    """
+    chance = (counts[0] * scale + SHARE) / (size * scale + SHARE * n_words)
+    for order in range(1, ORDER):
+        # The run before a token, one shorter, ended at the token before it.
+        before = np.where(first, texts, np.roll(counts[order - 1], 1)) * scale
+        chance = (counts[order] * scale + PRIOR * chance) / (before + PRIOR)
+    return -np.log(chance)
+
+
+def _score(texts: DataFrame) -> DataFrame:
+    """The columns in ``kept`` and ``lm`` of all ``texts`` where ``kept`` is not null."""
+    blocks = _blocks(texts)
+    sums = [c for c in blocks.columns if c.endswith(("_tokens", "_texts"))]
+    # A single row.
+    total = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums)).first().asDict()
+    n_words = _n_words(blocks)
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    answers = _run_counts(blocks, max(partitions, total["n_tokens"] // BUCKET_TOKENS))
+    scales = {"target": 1.0, "background": total["target_tokens"] / max(total["background_tokens"], 1)}
+
+    def score(block: pa.Table, answer: pa.Table) -> pa.Table:
+        answer = answer.sort_by("bucket")
+        _, at, sizes = _block_runs({c: block[c][0] for c in ("vocabulary", "ranks", "tokens", "sizes")})
+        start = np.cumsum(sizes) - sizes
+        first = np.zeros(at.shape[1], dtype=bool)
+        first[start] = True
+        means = []
+        for m in MODELS:
+            counts = np.concatenate([_unpack(x, np.int64) for x in answer[m]])[at]
+            loss = _losses(counts, first, total[f"{m}_tokens"], total[f"{m}_texts"], scales[m], n_words)
+            # The end of a text is no token of it.
+            loss[start + sizes - 1] = 0
+            means.append(np.add.reduceat(loss, start) / np.maximum(sizes - 1, 1))
+        kept = block["kept"].combine_chunks().flatten()
+        return pa.table([kept, sizes - 1, *means], names=["kept", *LM[:3]]).filter(kept.is_valid())
+
+    schema = StructType([StructField("kept", texts.schema["kept"].dataType), StructField(LM[0], LongType()),
+                         *(StructField(c, DoubleType()) for c in LM[1:3])])
+    scored = (blocks.select("block", "vocabulary", "ranks", "tokens", "sizes", "kept").groupBy("block")
+              .cogroup(answers.groupBy("block")).applyInArrow(score, schema))
+    return scored.select("kept.*", F.struct(
+        *LM[:3], (F.col("target_loss") - F.col("background_loss")).alias(LM[3])).alias("lm"))
+
+
+def score_texts(docs: DataFrame, target: DataFrame, background: DataFrame) -> DataFrame:
     """``docs`` with a struct ``lm``: n_tokens, target_loss, background_loss and difference.
 
-    ``counts`` comes from ``train_difference``. The losses are means in nats per token.
-    Texts without a token, null and empty ones included, have n_tokens 0 and losses 0.
-    Every row stays, with all its columns; a column named ``lm`` is replaced.
+    The models are those of the texts of ``target`` and ``background``. The losses are means in
+    nats per token. Texts without a token, null and empty ones included, have n_tokens 0 and
+    losses 0. Every row stays, with all its columns; a column named ``lm`` is replaced.
     """
-    # Runs that neither model has seen join the vocabulary with a count of 0.
-    every = _sums(counts.unionAll(_run_counts(docs, None)), *RUN)
-    return _mean_losses(docs, docs.drop("lm").columns, losses(every))
+    kept = F.struct(*(F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != "lm"))
+    scored = docs.select("text", F.lit(False).alias("in_target"), F.lit(False).alias("in_background"),
+                         kept.alias("kept"))
+    nothing = F.lit(None).cast(scored.schema["kept"].dataType)
+    models = [texts.select("text", F.lit(texts is target).alias("in_target"),
+                           F.lit(texts is not target).alias("in_background"), nothing.alias("kept"))
+              for texts in (target, background)]
+    return _score(scored.unionAll(models[0]).unionAll(models[1]))
 
 
 def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document resembles the documents labelled good than all of them."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    # The background holds every run of every document.
-    return _mean_losses(docs, ["doc_id"], losses(train_difference(good, docs))).select("doc_id", "lm.*")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    texts = docs.join(good, "doc_id", "left").select(
+        "text", F.coalesce("good", F.lit(False)).alias("in_target"), F.lit(True).alias("in_background"),
+        F.struct("doc_id").alias("kept"))
+    return _score(texts).select("doc_id", "lm.*")

@@ -1,10 +1,13 @@
 import math
-from itertools import product
+import random
+from collections import Counter
 
 import pyarrow as pa
 
-from signalframe.llm.lm_scoring import document_lm_scores, losses, score_texts, split_tokens, train_difference
+from signalframe.llm import lm_scoring
+from signalframe.llm.lm_scoring import document_lm_scores, score_texts, split_tokens
 from signalframe.llm.words import text_slices
+from tests.llm.conftest import ascii_lower
 
 GOOD = "the cat sat on the mat and the dog ran to the cat "
 OTHER = "zq xx 99 || ## qz xq zz || 17 "
@@ -22,24 +25,50 @@ def test_texts_like_the_target_score_lower(spark, make_docs, save_docs):
         assert abs(r.target_loss - r.background_loss - r.difference) < 1e-9
 
 
-def test_model_is_a_distribution_and_uses_its_counts(spark):
-    counts = spark.createDataFrame(
-        [(a, b, c, 1000 * (a == b == 1 and c <= 5), a * b * c % 7) for a, b, c in product(range(1, 9), repeat=3)],
-        "w1 long, w2 long, w3 long, target long, background long")
-    rows = losses(counts).collect()
-    for a, b in product(range(1, 9), repeat=2):
-        own = [r for r in rows if (r.w1, r.w2) == (a, b)]
-        assert len(own) == 8
-        for k in ("target_loss", "background_loss"):
-            assert abs(sum(math.exp(-r[k]) for r in own) - 1) < 1e-9
-        if a == b == 1:
-            assert all(abs(math.exp(-r.target_loss) - 0.2) < 0.01 for r in own if r.w3 <= 5)
+def plain_model(texts, vocabulary):
+    """P(word | two words before) of an interpolated trigram model, from plain counts."""
+    runs = Counter()
+    for text in texts:
+        words = ["<", "<", *ascii_lower(text).split(), ">"]
+        for i in range(2, len(words)):
+            runs.update((tuple(words[i - n:i + 1]) for n in range(3)))
+            runs.update(("before", *words[i - n:i]) for n in range(3))
+
+    def chance(scale, *run):
+        lower = 1 / len(vocabulary) if len(run) == 1 else chance(scale, *run[1:])
+        weight = 0.1 * len(vocabulary) if len(run) == 1 else 5
+        return (runs[run] * scale + weight * lower) / (runs["before", *run[:-1]] * scale + weight)
+
+    return chance, runs["before",]
+
+
+def test_losses_equal_a_plain_model(spark, make_docs, monkeypatch):
+    # Small blocks, so that runs are added up over several.
+    monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", 50)
+    draw = random.Random(3)
+    texts = [" ".join(draw.choices("a b c d E e été".split(), k=draw.randrange(30))) for _ in range(60)]
+    target, background, docs = texts[:15], texts[10:50], texts[5:] + [None, "new words a b"]
+    vocabulary = {w for t in [*texts, "new words"] for w in ascii_lower(t).split()} | {">"}
+    (good, good_size), (other, other_size) = (plain_model(t, vocabulary) for t in (target, background))
+    scale = good_size / other_size
+    for before in ["<", "<"], ["<", "a"], ["a", "b"], ["new", "a"]:
+        assert abs(sum(good(1, *before, w) for w in vocabulary) - 1) < 1e-9
+        assert abs(sum(other(scale, *before, w) for w in vocabulary) - 1) < 1e-9
+    rows = score_texts(make_docs(docs), make_docs(target), make_docs(background)).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(docs)))
+    for r in rows:
+        words = ["<", "<", *ascii_lower(docs[r.doc_id]).split()]
+        n = len(words) - 2
+        assert r.lm.n_tokens == n
+        for found, chance, s in (r.lm.target_loss, good, 1), (r.lm.background_loss, other, scale):
+            expected = -sum(math.log(chance(s, *words[i:i + 3])) for i in range(n)) / max(n, 1)
+            assert abs(found - expected) < 1e-9
 
 
 def test_texts_of_the_same_shape_differ_by_their_words(spark, make_docs):
     good, other = ["pay 17 now", "猫喜欢吃鱼", "no cat is on it"], ["pay 42 now", "狗追着汽车", "on it is no cat"]
     target = make_docs(good * 5)
-    rows = score_texts(make_docs(good + other), train_difference(target, make_docs((good + other) * 5))).collect()
+    rows = score_texts(make_docs(good + other), target, make_docs((good + other) * 5)).collect()
     scores = {r.text: r.lm.difference for r in rows}
     for a, b in zip(good, other):
         assert scores[a] < -0.1 and scores[a] < scores[b] - 0.5, (a, b, scores)
@@ -57,6 +86,9 @@ def test_tokens():
 
 def test_clashing_columns_and_empty_tables(spark, make_docs):
     docs = make_docs([(None, GOOD), (1, GOOD), (1, GOOD)]).withColumnRenamed("lang", "lm")
-    model = train_difference(docs.limit(0), docs)
-    assert score_texts(docs, model).where("lm.n_tokens > 0").count() == 3
-    assert score_texts(docs.limit(0), model).count() == 0
+    docs = docs.withColumnRenamed("source", "the.source")
+    scored = score_texts(docs, docs.limit(0), docs)
+    assert scored.columns == ["doc_id", "text", "the.source", "n_chars", "lm"]
+    assert scored.where("lm.n_tokens > 0").count() == 3
+    assert score_texts(docs.limit(0), docs.limit(0), docs).count() == 0
+    assert score_texts(docs.limit(0), docs.limit(0), docs.limit(0)).count() == 0
