@@ -35,9 +35,11 @@ PRIOR, SHARE = 5.0, 0.1
 # Tokens of a block, and tokens of the corpus for each task that adds up runs.
 BLOCK_TOKENS = 1 << 21
 BUCKET_TOKENS = 1 << 20
+# Ids of target documents that may be sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 # Stand before the first and after the last word of a text.
 _START, _END = np.uint64(0), np.uint64(1)
-_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_FACTOR = 0xD6E8FEB86659FD93
 
 _SPACE, _WORD, _SYMBOL, _SINGLE = range(4)
 _KIND = np.where(ALPHANUMERIC, _WORD, np.where(NOT_SPACE, _SYMBOL, _SPACE)).astype(np.uint8)
@@ -100,7 +102,7 @@ def _encode_block(words: np.ndarray, sizes: np.ndarray) -> dict[str, bytes]:
             "sizes": _pack(sizes)}
 
 
-def _block_runs(block: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_runs(block: dict[str, pa.Scalar], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted hashes of a block's runs, the run of each length that ends at each token, and text sizes."""
     vocabulary = _unpack_sorted(block["vocabulary"])
     by_rank = np.empty_like(vocabulary)
@@ -108,12 +110,12 @@ def _block_runs(block: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np
     words, sizes = by_rank[_unpack(block["tokens"], np.uint32)], _unpack(block["sizes"], np.int64)
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     keys = np.empty((ORDER, len(words)), dtype=np.uint64)
-    run, factor = words.copy(), np.uint64(1)
+    run = words.copy()
     for back in range(ORDER):
         if back:
-            factor = factor * _FACTOR
+            factor = np.uint64(pow(_FACTOR, back, 1 << 64))
             run[back:] += np.where(place[back:] >= back, words[:-back], _START) * factor
-        keys[back] = mix(run + np.uint64(back))
+        keys[back] = mix(run + np.uint64(back)) >> np.uint64(64 - bits)
     runs, at = np.unique(keys, return_inverse=True)
     return runs, at.reshape(keys.shape), sizes
 
@@ -173,7 +175,7 @@ def _n_words(blocks: DataFrame) -> int:
     return blocks.select("vocabulary").mapInArrow(words, "word long").distinct().count()
 
 
-def _run_counts(blocks: DataFrame, buckets: int) -> DataFrame:
+def _run_counts(blocks: DataFrame, buckets: int, bits: int) -> DataFrame:
     """How often all texts of each model hold the runs of each block: block, bucket, target, background.
 
     Each block sends every different run once, however many of its texts hold it, so a run that
@@ -183,10 +185,10 @@ def _run_counts(blocks: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 block = {name: batch.column(name)[i] for name in batch.schema.names}
-                runs, at, sizes = _block_runs(block)
+                runs, at, sizes = _block_runs(block, bits)
                 counts = [np.bincount(at.ravel(), np.tile(np.repeat(_unpack(block[m], np.int64), sizes), ORDER),
                                       len(runs)).astype(np.int64) for m in ("in_target", "in_background")]
-                bucket = ((runs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                bucket = (np.ldexp(runs.astype(np.float64), -bits) * buckets).astype(np.int64)
                 first = np.flatnonzero(np.diff(bucket, prepend=-1))
                 spans = [slice(a, b) for a, b in zip(first, [*first[1:], len(runs)])]
                 yield pa.RecordBatch.from_arrays(
@@ -234,12 +236,14 @@ def _score(texts: DataFrame) -> DataFrame:
     total = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums)).first().asDict()
     n_words = _n_words(blocks)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    answers = _run_counts(blocks, max(partitions, total["n_tokens"] // BUCKET_TOKENS))
+    # Whatever the size of the corpus, fewer than one run in a million shares its hash with another.
+    bits = min(64, total["n_tokens"].bit_length() + 22)
+    answers = _run_counts(blocks, max(partitions, total["n_tokens"] // BUCKET_TOKENS), bits)
     scales = {"target": 1.0, "background": total["target_tokens"] / max(total["background_tokens"], 1)}
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
         answer = answer.sort_by("bucket")
-        _, at, sizes = _block_runs({c: block[c][0] for c in ("vocabulary", "ranks", "tokens", "sizes")})
+        _, at, sizes = _block_runs({c: block[c][0] for c in ("vocabulary", "ranks", "tokens", "sizes")}, bits)
         start = np.cumsum(sizes) - sizes
         first = np.zeros(at.shape[1], dtype=bool)
         first[start] = True
@@ -283,6 +287,9 @@ def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    if good.count() <= BROADCAST_IDS:
+        # So that no text is shuffled.
+        good = F.broadcast(good)
     texts = docs.join(good, "doc_id", "left").select(
         "text", F.coalesce("good", F.lit(False)).alias("in_target"), F.lit(True).alias("in_background"),
         F.struct("doc_id").alias("kept"))
