@@ -165,14 +165,29 @@ def _blocks(texts: DataFrame) -> DataFrame:
     return texts.select("text", *flags, "kept").mapInArrow(encode, schema).checkpoint()
 
 
-def _n_words(blocks: DataFrame) -> int:
+def _deal(hashes: np.ndarray, bits: int, buckets: int) -> tuple[np.ndarray, list[slice]]:
+    """Buckets that sorted hashes of ``bits`` bits fall into, and the part of each."""
+    bucket = (np.ldexp(hashes.astype(np.float64), -bits) * buckets).astype(np.int64)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return bucket[first], [slice(a, b) for a, b in zip(first, [*first[1:], len(hashes)])]
+
+
+def _n_words(blocks: DataFrame, buckets: int, bits: int) -> int:
     """Different tokens in all blocks."""
-    def words(batches):
+    def deal(batches):
         for batch in batches:
             for data in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(_unpack_sorted(data).view(np.int64))], names=["word"])
+                words = _unpack_sorted(data) >> np.uint64(64 - bits)
+                bucket, spans = _deal(words, bits, buckets)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket), pa.array([_pack_sorted(words[s]) for s in spans], pa.binary())],
+                    names=["bucket", "words"])
+
+    def count(dealt: pa.Table) -> pa.Table:
+        return pa.table({"n": [len(np.unique(np.concatenate([_unpack_sorted(x) for x in dealt["words"]])))]})
 
-    return blocks.select("vocabulary").mapInArrow(words, "word long").distinct().count()
+    return (blocks.select("vocabulary").mapInArrow(deal, "bucket long, words binary")
+            .groupBy("bucket").applyInArrow(count, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
 
 
 def _run_counts(blocks: DataFrame, buckets: int, bits: int) -> DataFrame:
@@ -188,11 +203,9 @@ def _run_counts(blocks: DataFrame, buckets: int, bits: int) -> DataFrame:
                 runs, at, sizes = _block_runs(block, bits)
                 counts = [np.bincount(at.ravel(), np.tile(np.repeat(_unpack(block[m], np.int64), sizes), ORDER),
                                       len(runs)).astype(np.int64) for m in ("in_target", "in_background")]
-                bucket = (np.ldexp(runs.astype(np.float64), -bits) * buckets).astype(np.int64)
-                first = np.flatnonzero(np.diff(bucket, prepend=-1))
-                spans = [slice(a, b) for a, b in zip(first, [*first[1:], len(runs)])]
+                bucket, spans = _deal(runs, bits, buckets)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block["block"].as_py()] * len(spans)), pa.array(bucket[first]),
+                    [pa.array([block["block"].as_py()] * len(spans)), pa.array(bucket),
                      pa.array([_pack_sorted(runs[s]) for s in spans], pa.binary()),
                      *(pa.array([_pack(c[s]) for s in spans], pa.binary()) for c in counts)],
                     names=["block", "bucket", "runs", *MODELS])
@@ -234,11 +247,12 @@ def _score(texts: DataFrame) -> DataFrame:
     sums = [c for c in blocks.columns if c.endswith(("_tokens", "_texts"))]
     # A single row.
     total = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums)).first().asDict()
-    n_words = _n_words(blocks)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Whatever the size of the corpus, fewer than one run in a million shares its hash with another.
-    bits = min(64, total["n_tokens"].bit_length() + 22)
-    answers = _run_counts(blocks, max(partitions, total["n_tokens"] // BUCKET_TOKENS), bits)
+    buckets = max(partitions, total["n_tokens"] // BUCKET_TOKENS)
+    # Whatever the size of the corpus, about one run in a million shares its hash with another.
+    bits = min(64, total["n_tokens"].bit_length() + 20)
+    n_words = _n_words(blocks, buckets, bits)
+    answers = _run_counts(blocks, buckets, bits)
     scales = {"target": 1.0, "background": total["target_tokens"] / max(total["background_tokens"], 1)}
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
