@@ -43,7 +43,9 @@ def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: st
         inside = inside | v.between(F.col(f"__lo{i}"), F.col(f"__hi{i}"))
         below.append(F.when(v > F.col(f"__hi{i}"), F.col(f"__hi{i}")))
     # Values between brackets count for the end of the bracket below them, or NULL.
-    counts = values.join(brackets, same_group).select(
+    # The hint matters: a small file of long rows looks smaller than its brackets, and would be
+    # broadcast in their place, every value through the driver.
+    counts = values.join(F.broadcast(brackets), same_group).select(
         *gc, "n", F.when(inside, v).otherwise(F.greatest(*below)).alias("__v")
     ).groupBy(*gc, "n", "__v").agg(F.count(F.lit(1)).alias("__rows"))
     up_to = Window.partitionBy(*gc).orderBy(F.asc_nulls_first("__v")).rowsBetween(

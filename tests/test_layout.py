@@ -65,3 +65,10 @@ def test_input_tables(spark, data_dir, folder):
         numeric = numeric_columns(table.schema)
         data = pd.read_parquet(f"{data_dir}/{folder}/{name}.parquet")
         compare([r for r in rows if r.table_name == name], expected(data, numeric, label_column(table.schema)))
+
+
+def test_values_of_a_small_file_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(1000).selectExpr("id", "id / 7 AS x").write.parquet(f"{tmp_path}/numbers")
+    profile_columns(spark.read.parquet(f"{tmp_path}/numbers")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line and "__g0" in line]
+    assert joins and all("BuildRight" in line for line in joins)
