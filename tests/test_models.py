@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES
-from signalframe.models import prepare
+from signalframe.models import forest, prepare
 from signalframe.models.bundle import ModelBundle
 from signalframe.models.classifiers import Forest, Logistic
 from pyspark.ml.feature import VectorAssembler
@@ -80,3 +80,35 @@ def test_logistic_learns_separable_data(spark):
     probs = m.probabilities(train).select("label_index", "prob").collect()
     acc = np.mean([int(np.argmax(r["prob"])) == r["label_index"] for r in probs])
     assert acc > 0.9
+
+
+def _vectors(df):
+    va = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return va.transform(prepare.encode_labels(df, prepare.class_list(df))).select("row_id", "label_index", "features")
+
+
+@pytest.mark.parametrize("local_rows", [60, 10**6])
+def test_forest_splits_large_nodes_in_spark_and_finishes_small_ones_in_a_task(spark, monkeypatch, local_rows):
+    sizes, finish = [], forest._finish_branches
+    monkeypatch.setattr(forest, "_finish_branches", lambda blocks, crowns, *rest: (
+        sizes.extend(len(c.feature) for c in crowns), finish(blocks, crowns, *rest))[1])
+    train = _vectors(_synthetic(spark, 600)).repartition(3).persist()
+    model = Forest.fit(train, n_trees=8, max_depth=6, local_rows=local_rows)
+    assert all(n > 4 for n in sizes) if local_rows == 60 else set(sizes) == {1}
+    rows = model.probabilities(_vectors(_synthetic(spark, 200, seed=2))).collect()
+    assert all(sum(r.prob) == pytest.approx(1, abs=1e-9) for r in rows)
+    assert np.mean([int(np.argmax(r.prob)) == r.label_index for r in rows]) > 0.95
+
+
+def test_tree_finds_the_best_cuts_and_keeps_leaves_large_enough():
+    gen = np.random.default_rng(3)
+    codes = gen.integers(0, 100, (3000, 1)).astype(np.uint8)
+    label = (codes[:, 0] > 30).astype(np.uint8) + (codes[:, 0] > 70)
+    one = np.ones(3000, dtype=np.uint8)
+    tree = forest.grow(codes, label, one, 3, 20, 2, gen)
+    assert sorted(tree.cut[tree.feature != forest.LEAF]) == [30, 70]
+    assert (tree.shares[tree.child[tree.leaves(codes)]].argmax(axis=1) == label).all()
+    noisy = forest.grow(codes, gen.integers(0, 3, 3000).astype(np.uint8), one, 3, 20, 40, gen)
+    assert np.unique(noisy.leaves(codes), return_counts=True)[1].min() >= 40
+    stump = forest.grow(codes, label, one, 3, 1, 2, gen)
+    assert len(stump.feature) == 3
