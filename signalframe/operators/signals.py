@@ -20,6 +20,13 @@ from signalframe.operators.compare import with_baseline
 from signalframe.operators.quantiles import approx_quantiles, exact_quantiles
 
 SAMPLE_KEY = ("source_file", "var_name", "sample_idx")
+# Samples that a task holds at once when it looks for copies.
+SAMPLES_PER_TASK = 1 << 20
+
+
+def tasks_for(samples: DataFrame) -> int:
+    """Partitions to deal a sample table over, so that a task needs no more memory for a longer one."""
+    return max(samples.count() // SAMPLES_PER_TASK + 1, samples.sparkSession.sparkContext.defaultParallelism)
 
 
 def signal_variable(var_names: Column) -> Column:
@@ -46,7 +53,8 @@ def chosen_variables(recordings: DataFrame) -> DataFrame:
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """One row per (file, variable, index), NaN as NULL; copies count once."""
-    return samples.dropDuplicates(list(SAMPLE_KEY)).select(
+    dealt = samples.select(*SAMPLE_KEY, "value").repartition(tasks_for(samples), *SAMPLE_KEY)
+    return dealt.dropDuplicates(list(SAMPLE_KEY)).select(
         *SAMPLE_KEY, nan_to_null(F.col("value")).alias("value"))
 
 

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from signalframe.operators import drift
+from signalframe.operators import drift, signals
 from signalframe.operators.recordings import recording_frames, vibration_indicators
 
 CATALOGUE = "file_id long, file_name string, sample_rate_hz int, var_names array<string>"
@@ -94,3 +95,11 @@ def test_shift_is_the_largest_distance(spark, monkeypatch, slices):
         share = lambda v: (v[:, None] <= at).mean(axis=0)
         assert row.shift == pytest.approx(np.abs(share(x) - share(base[f])).max(), abs=1e-12)
     assert got[1, "a"].shift == 0 and got[2, "b"].shift == 1
+
+
+def test_longer_sample_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(signals, "SAMPLES_PER_TASK", 100)
+    samples = spark.range(5000).selectExpr("'a.mat' AS source_file", "'x' AS var_name", "id AS sample_idx",
+                                           "CAST(id AS DOUBLE) AS value")
+    held = signals.distinct_samples(samples.union(samples)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 5000 and max(r["count"] for r in held) < 200
