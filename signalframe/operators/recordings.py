@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalframe.operators.signals import chosen_variables
+from signalframe.operators.signals import chosen_variables, tasks_for
 
 WINDOW = 1024
 WIDTH = 32
@@ -35,7 +35,7 @@ def signal_windows(recordings: DataFrame, samples: DataFrame) -> DataFrame:
         "source_file", "label", F.floor(F.col("sample_idx") / WINDOW).alias("frame_idx"),
         (F.col("sample_idx") % WINDOW).cast("int").alias("place"), value.alias("value"))
     key = ["source_file", "frame_idx"]
-    grouped = placed.repartition(*key).dropDuplicates([*key, "place"]).groupBy(*key).agg(
+    grouped = placed.repartition(tasks_for(samples), *key).dropDuplicates([*key, "place"]).groupBy(*key).agg(
         F.first("label").alias("label"), F.sort_array(F.collect_list(F.struct("place", "value"))).alias("s"))
     # Spark would take a plain s.value out of the structs again at every use; transform runs once.
     return grouped.selectExpr("source_file", "label", "frame_idx", "transform(s, x -> x.place) AS places",
