@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from signalframe.config import FEATURES
 from signalframe.models import forest, prepare
 from signalframe.models.bundle import ModelBundle
-from signalframe.models.classifiers import Forest, Logistic
+from signalframe.models.classifiers import Boosted, Forest, Logistic
 from pyspark.ml.feature import VectorAssembler
 
 
@@ -112,3 +114,28 @@ def test_tree_finds_the_best_cuts_and_keeps_leaves_large_enough():
     assert np.unique(noisy.leaves(codes), return_counts=True)[1].min() >= 40
     stump = forest.grow(codes, label, one, 3, 1, 2, gen)
     assert len(stump.feature) == 3
+
+
+@pytest.mark.parametrize("local_rows", [60, 10**6])
+def test_boosted_trees_learn_in_passes_as_in_one_task(spark, tmp_path, local_rows):
+    train = _vectors(_synthetic(spark, 600)).repartition(3).persist()
+    model = Boosted.fit(train, rounds=4, depth=3, rate=0.5, local_rows=local_rows)
+    assert len(model.rounds) == 4
+    unseen = _vectors(_synthetic(spark, 200, seed=2))
+    rows = model.probabilities(unseen).orderBy("row_id").collect()
+    assert all(sum(r.prob) == pytest.approx(1, abs=1e-9) for r in rows)
+    assert np.mean([int(np.argmax(r.prob)) == r.label_index for r in rows]) > 0.95
+    model.save(str(tmp_path))
+    loaded = Boosted.load(spark, str(tmp_path))
+    assert [r.prob for r in loaded.probabilities(unseen).orderBy("row_id").collect()] == [r.prob for r in rows]
+
+
+def test_fitted_trees_reach_tasks_without_a_copy_of_the_package(spark, monkeypatch):
+    train = _vectors(_synthetic(spark, 80))
+    models = [Forest.fit(train, n_trees=2, max_depth=2), Boosted.fit(train, rounds=1, depth=2)]
+    shared, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda sc, value: (
+        shared.append(value), broadcast(sc, value))[1])
+    for model in models:
+        model.probabilities(train).collect()
+    assert len(shared) == 2 and not any(b"signalframe" in pickle.dumps(value) for value in shared)
