@@ -74,9 +74,9 @@ def split_tokens(part: TextSlice) -> Words:
     return Words(start, end, np.searchsorted(start, part.offsets), data)
 
 
-def _pack(values: np.ndarray) -> bytes:
+def _pack(values: np.ndarray, level: int = 1) -> bytes:
     """Compressed values; bytes of equal weight stand together, as the high ones are mostly 0."""
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), level)
 
 
 def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
@@ -98,12 +98,15 @@ def _encode_block(words: np.ndarray, sizes: np.ndarray) -> dict[str, bytes]:
     common = np.argsort(-times, kind="stable")
     rank = np.empty(len(common), dtype=np.uint32)
     rank[common] = np.arange(len(common))
-    return {"vocabulary": _pack_sorted(vocabulary), "ranks": _pack(rank), "tokens": _pack(rank[place]),
+    return {"vocabulary": _pack_sorted(vocabulary), "ranks": _pack(rank, 3), "tokens": _pack(rank[place], 9),
             "sizes": _pack(sizes)}
 
 
 def _block_runs(block: dict[str, pa.Scalar], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of a block's runs, the run of each length that ends at each token, and text sizes."""
+    """Sorted hashes of a block's runs, the run of each length that ends at each token, and text sizes.
+
+    Hashes of single tokens are odd and all others even.
+    """
     vocabulary = _unpack_sorted(block["vocabulary"])
     by_rank = np.empty_like(vocabulary)
     by_rank[_unpack(block["ranks"], np.uint32)] = vocabulary
@@ -115,7 +118,8 @@ def _block_runs(block: dict[str, pa.Scalar], bits: int) -> tuple[np.ndarray, np.
         if back:
             factor = np.uint64(pow(_FACTOR, back, 1 << 64))
             run[back:] += np.where(place[back:] >= back, words[:-back], _START) * factor
-        keys[back] = mix(run + np.uint64(back)) >> np.uint64(64 - bits)
+        keys[back] = mix(run + np.uint64(back)) >> np.uint64(64 - bits) | np.uint64(1)
+        keys[back] -= np.uint64(back > 0)
     runs, at = np.unique(keys, return_inverse=True)
     return runs, at.reshape(keys.shape), sizes
 
@@ -165,36 +169,21 @@ def _blocks(texts: DataFrame) -> DataFrame:
     return texts.select("text", *flags, "kept").mapInArrow(encode, schema).checkpoint()
 
 
-def _deal(hashes: np.ndarray, bits: int, buckets: int) -> tuple[np.ndarray, list[slice]]:
-    """Buckets that sorted hashes of ``bits`` bits fall into, and the part of each."""
+def _deal(hashes: np.ndarray, bits: int, buckets: int) -> list[slice]:
+    """The part of sorted hashes of ``bits`` bits that falls into each bucket."""
     bucket = (np.ldexp(hashes.astype(np.float64), -bits) * buckets).astype(np.int64)
-    first = np.flatnonzero(np.diff(bucket, prepend=-1))
-    return bucket[first], [slice(a, b) for a, b in zip(first, [*first[1:], len(hashes)])]
-
-
-def _n_words(blocks: DataFrame, buckets: int, bits: int) -> int:
-    """Different tokens in all blocks."""
-    def deal(batches):
-        for batch in batches:
-            for data in batch.column(0):
-                words = _unpack_sorted(data) >> np.uint64(64 - bits)
-                bucket, spans = _deal(words, bits, buckets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket), pa.array([_pack_sorted(words[s]) for s in spans], pa.binary())],
-                    names=["bucket", "words"])
-
-    def count(dealt: pa.Table) -> pa.Table:
-        return pa.table({"n": [len(np.unique(np.concatenate([_unpack_sorted(x) for x in dealt["words"]])))]})
-
-    return (blocks.select("vocabulary").mapInArrow(deal, "bucket long, words binary")
-            .groupBy("bucket").applyInArrow(count, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    # A hash just below the highest can be rounded up to it.
+    border = np.searchsorted(np.minimum(bucket, buckets - 1), np.arange(buckets + 1))
+    return [slice(a, b) for a, b in zip(border[:-1], border[1:])]
 
 
 def _run_counts(blocks: DataFrame, buckets: int, bits: int) -> DataFrame:
-    """How often all texts of each model hold the runs of each block: block, bucket, target, background.
+    """How often all texts of each model hold the runs of each block: block, bucket, n_words, target, background.
 
     Each block sends every different run once, however many of its texts hold it, so a run that
     stands everywhere is no more than one record a block. Counts come back in the order of the runs.
+    Every block asks every bucket, also without a run for it, and so learns the number of different
+    tokens in all blocks: the sum of ``n_words`` over the buckets.
     """
     def ask(batches):
         for batch in batches:
@@ -203,9 +192,9 @@ def _run_counts(blocks: DataFrame, buckets: int, bits: int) -> DataFrame:
                 runs, at, sizes = _block_runs(block, bits)
                 counts = [np.bincount(at.ravel(), np.tile(np.repeat(_unpack(block[m], np.int64), sizes), ORDER),
                                       len(runs)).astype(np.int64) for m in ("in_target", "in_background")]
-                bucket, spans = _deal(runs, bits, buckets)
+                spans = _deal(runs, bits, buckets)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block["block"].as_py()] * len(spans)), pa.array(bucket),
+                    [pa.array([block["block"].as_py()] * buckets), pa.array(range(buckets)),
                      pa.array([_pack_sorted(runs[s]) for s in spans], pa.binary()),
                      *(pa.array([_pack(c[s]) for s in spans], pa.binary()) for c in counts)],
                     names=["block", "bucket", "runs", *MODELS])
@@ -214,16 +203,17 @@ def _run_counts(blocks: DataFrame, buckets: int, bits: int) -> DataFrame:
         runs = [_unpack_sorted(x) for x in asked["runs"]]
         borders = np.cumsum([len(r) for r in runs])[:-1]
         distinct, at = np.unique(np.concatenate(runs), return_inverse=True)
-        answer = [asked["block"], asked["bucket"]]
+        answer = [asked["block"], asked["bucket"], pa.array([int((distinct & np.uint64(1)).sum())] * len(asked))]
         for m in MODELS:
             own = np.concatenate([_unpack(x, np.int64) for x in asked[m]])
             total = np.bincount(at, own, len(distinct)).astype(np.int64)
             answer.append(pa.array([_pack(x) for x in np.split(total[at], borders)], pa.binary()))
-        return pa.table(answer, names=["block", "bucket", *MODELS])
+        return pa.table(answer, names=["block", "bucket", "n_words", *MODELS])
 
     return (blocks.select("block", "vocabulary", "ranks", "tokens", "sizes", "in_target", "in_background")
             .mapInArrow(ask, "block long, bucket long, runs binary, target binary, background binary")
-            .groupBy("bucket").applyInArrow(add_up, "block long, bucket long, target binary, background binary"))
+            .groupBy("bucket").applyInArrow(
+                add_up, "block long, bucket long, n_words long, target binary, background binary"))
 
 
 def _losses(counts: np.ndarray, first: np.ndarray, size: int, texts: int, scale: float, n_words: int) -> np.ndarray:
@@ -249,14 +239,15 @@ def _score(texts: DataFrame) -> DataFrame:
     total = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums)).first().asDict()
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, total["n_tokens"] // BUCKET_TOKENS)
-    # Whatever the size of the corpus, about one run in a million shares its hash with another.
-    bits = min(64, total["n_tokens"].bit_length() + 20)
-    n_words = _n_words(blocks, buckets, bits)
+    # Whatever the size of the corpus, about one run in a million shares its hash with another. One bit more
+    # tells single tokens from longer runs.
+    bits = min(64, total["n_tokens"].bit_length() + 21)
     answers = _run_counts(blocks, buckets, bits)
     scales = {"target": 1.0, "background": total["target_tokens"] / max(total["background_tokens"], 1)}
 
     def score(block: pa.Table, answer: pa.Table) -> pa.Table:
         answer = answer.sort_by("bucket")
+        n_words = sum(answer["n_words"].to_pylist())
         _, at, sizes = _block_runs({c: block[c][0] for c in ("vocabulary", "ranks", "tokens", "sizes")}, bits)
         start = np.cumsum(sizes) - sizes
         first = np.zeros(at.shape[1], dtype=bool)

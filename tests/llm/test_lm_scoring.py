@@ -4,6 +4,8 @@ from collections import Counter
 
 import pyarrow as pa
 
+from pyspark.sql import functions as F
+
 from signalframe.llm import lm_scoring
 from signalframe.llm.lm_scoring import document_lm_scores, score_texts, split_tokens
 from signalframe.llm.words import text_slices
@@ -92,3 +94,13 @@ def test_clashing_columns_and_empty_tables(spark, make_docs):
     assert scored.where("lm.n_tokens > 0").count() == 3
     assert score_texts(docs.limit(0), docs.limit(0), docs).count() == 0
     assert score_texts(docs.limit(0), docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_every_block_learns_how_many_different_tokens_there_are(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", 4)
+    docs = make_docs(["a b c d", "a a a a", "e f a b", "g"])
+    blocks = lm_scoring._blocks(docs.select(
+        "text", F.lit(True).alias("in_target"), F.lit(True).alias("in_background"), F.struct("doc_id").alias("kept")))
+    found = lm_scoring._run_counts(blocks, 50, 40).groupBy("block").agg(F.sum("n_words").alias("n")).collect()
+    # Seven words and the end of a text.
+    assert len(found) > 1 and {r.n for r in found} == {8}
