@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES
-from signalframe.models import forest, prepare
+from signalframe.models import forest, kernel_svm, prepare
 from signalframe.models.bundle import ModelBundle
-from signalframe.models.classifiers import Boosted, Forest, Logistic
+from signalframe.models.classifiers import Boosted, Forest, KernelSVM, Logistic
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 
 
 def _synthetic(spark, n=400, seed=1):
@@ -139,3 +140,22 @@ def test_fitted_trees_reach_tasks_without_a_copy_of_the_package(spark, monkeypat
     for model in models:
         model.probabilities(train).collect()
     assert len(shared) == 2 and not any(b"signalframe" in pickle.dumps(value) for value in shared)
+
+
+def test_kernel_svm_fits_all_classes_in_few_passes(spark, tmp_path, monkeypatch):
+    passes, sums = [], kernel_svm._loss_sums
+    monkeypatch.setattr(kernel_svm, "_loss_sums", lambda *given: (passes.append(given), sums(*given))[1])
+    # Rings around each other, which no plane separates.
+    rng = np.random.default_rng(5)
+    angle, ring = rng.uniform(0, 2 * np.pi, 900), np.arange(900) % 3
+    rows = [(i, int(k), Vectors.dense((k + 0.5) * np.cos(a), (k + 0.5) * np.sin(a)))
+            for i, (k, a) in enumerate(zip(ring, angle))]
+    data = spark.createDataFrame(rows, ["row_id", "label_index", "features"]).repartition(3).persist()
+    model = KernelSVM.fit(data.where("row_id < 600"), 600, 2, gamma=0.5)
+    assert len(passes) <= len(kernel_svm.ROUNDING) * kernel_svm.PASSES
+    unseen = data.where("row_id >= 600").orderBy("row_id")
+    found = model.probabilities(unseen).collect()
+    assert all(sum(r.prob) == pytest.approx(1, abs=1e-9) for r in found)
+    assert np.mean([int(np.argmax(r.prob)) == r.label_index for r in found]) > 0.95
+    model.save(str(tmp_path))
+    assert [r.prob for r in KernelSVM.load(spark, str(tmp_path)).probabilities(unseen).collect()] == [r.prob for r in found]
