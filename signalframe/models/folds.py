@@ -23,6 +23,11 @@ PARALLEL_FITS = 4
 
 def fit_forest(train: DataFrame, n_trees: int = 100, max_depth: int = 20) -> ModelBundle:
     """Scaler and random forest fitted on ``train`` (the nineteen features and ``label``)."""
+    return fit_forests(train, [(n_trees, max_depth)])[0]
+
+
+def fit_forests(train: DataFrame, settings: Sequence[tuple[int, int]]) -> list[ModelBundle]:
+    """What ``fit_forest`` gives for each (trees, depth), with one growth of the largest forest for all."""
     classes = prepare.class_list(train)
     params = prepare.scaler_params(prepare.fit_scaler(train))
     scaled = prepare.encode_labels(prepare.apply_scaler(train, params, keep=["label"]), classes)
@@ -30,10 +35,11 @@ def fit_forest(train: DataFrame, n_trees: int = 100, max_depth: int = 20) -> Mod
         F.col("label_index").cast("double").alias("label_index"), "features").persist()
     try:
         n_train = vectors.count()
-        model = Forest.fit(vectors, n_trees=n_trees, max_depth=max_depth)
+        grown = Forest.fit_depths(vectors, sorted({depth for _, depth in settings}), max(n for n, _ in settings))
     finally:
         vectors.unpersist()
-    return ModelBundle(Forest.kind, model, classes, list(FEATURES), params, n_train=n_train)
+    return [ModelBundle(Forest.kind, grown[depth].first_trees(n), classes, list(FEATURES), params, n_train=n_train)
+            for n, depth in settings]
 
 
 def with_folds(rows: DataFrame, folds: int, key: str, label: str = "label", seed: int = SEED) -> DataFrame:

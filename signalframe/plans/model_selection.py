@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from signalframe.config import CLASSES, FEATURES
 from signalframe.functions.frame_stats import with_frame_statistics
 from signalframe.models import prepare
 from signalframe.models.bundle import ModelBundle
-from signalframe.models.folds import fit_forest, fit_side_by_side, with_folds
+from signalframe.models.folds import fit_forest, fit_forests, fit_side_by_side, with_folds
 from signalframe.operators import metrics
 from signalframe.operators.requests import first_deliveries, validated
 from signalframe.plans.signals import signal_frames_from_samples
 from signalframe.plans.training import load_serving_model, model_dir, split_rows
-from signalframe.session import dataset_dir
+from signalframe.session import checkpoint_dir, dataset_dir
 from signalframe.sources.feature_text import complete_rows
 from signalframe.sources.tables import publish_table, read_table
 
@@ -24,29 +24,33 @@ FOLDS = 5
 SETTINGS = tuple((trees, depth) for trees in (50, 100) for depth in (10, 20))
 
 
-def _share_right(bundle: ModelBundle, rows: DataFrame) -> float:
-    right = F.avg((F.col("prediction") == F.col("label")).cast("double"))
-    return bundle.score(rows, keep=["label"]).agg(right).first()[0] or 0.0
+def _shares_right(bundles: list[ModelBundle], rows: DataFrame) -> list[float]:
+    """Accuracy of each model on ``rows``, 0 where there are none."""
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    scored = reduce(DataFrame.unionByName, (
+        b.score(rows, keep=["label"]).select(F.lit(i).alias("i"), right.alias("right")) for i, b in enumerate(bundles)))
+    found = dict(scored.groupBy("i").agg(F.avg("right")).collect())
+    return [found.get(i) or 0.0 for i in range(len(bundles))]
 
 
 def tune_forest(split: DataFrame, settings=SETTINGS, folds: int = FOLDS, key: str = "row_id") -> list[tuple]:
     """Judge each (trees, depth) on all folds of the train rows, then the best one on the test rows.
 
-    Every fold is predicted by a scaler and forest fitted on the other folds. Returns (trees,
+    Every fold is predicted by a scaler and forests fitted on the other folds. Returns (trees,
     depth, mean accuracy, chosen, test accuracy) rows; ties go to fewer trees, then less depth.
     """
-    train = with_folds(split.where("split = 'train'"), folds, key).persist()
-    jobs = [(s, k) for s in settings for k in range(folds)]
+    checkpoint_dir(split.sparkSession)
+    train = with_folds(split.where("split = 'train'"), folds, key).checkpoint()
 
-    def judge(job) -> float:
-        (trees, depth), k = job
-        return _share_right(fit_forest(train.where(F.col("fold") != k), trees, depth), train.where(F.col("fold") == k))
+    def judge(k: int) -> list[float]:
+        return _shares_right(fit_forests(train.where(F.col("fold") != k), settings), train.where(F.col("fold") == k))
 
-    shares = fit_side_by_side(jobs, judge)
-    mean = {s: sum(x for (own, _), x in zip(jobs, shares) if own == s) / folds for s in settings}
+    # The forests for the final test do not wait for the choice among them.
+    jobs = [*(partial(judge, k) for k in range(folds)), partial(fit_forests, train, settings)]
+    *shares, fitted = fit_side_by_side(jobs, lambda job: job())
+    mean = {s: sum(own) / folds for s, own in zip(settings, zip(*shares))}
     best = min(settings, key=lambda s: (-mean[s], s))
-    tested = _share_right(fit_forest(train, *best), split.where("split = 'test'"))
-    train.unpersist()
+    tested, = _shares_right([fitted[settings.index(best)]], split.where("split = 'test'"))
     return [(*s, mean[s], s == best, tested if s == best else None) for s in settings]
 
 

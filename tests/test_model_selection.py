@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES
 from signalframe.models.folds import with_folds
+from signalframe.models.forest import Forest
 from signalframe.plans.model_selection import confirmed_requests, diagnose, tune_forest
 
 
@@ -37,6 +38,14 @@ def test_one_setting_is_chosen_and_tested(features):
     assert next(r for r in rows if r[3])[:3] == min(r[:3] for r in rows if r[2] == best)
 
 
+def test_settings_share_one_growth_of_the_forest_per_fold(features, monkeypatch):
+    grown, grow = [], Forest.fit_depths.__func__
+    monkeypatch.setattr(Forest, "fit_depths", classmethod(lambda cls, *args: (grown.append(args[1:]), grow(cls, *args))[1]))
+    split = features.withColumn("split", F.when(F.col("row_id") % 5 == 0, "test").otherwise("train"))
+    assert len(tune_forest(split, settings=((2, 2), (2, 3), (3, 2), (3, 3)), folds=2)) == 4
+    assert grown == [([2, 3], 3)] * 3
+
+
 def test_no_file_is_judged_by_a_model_that_saw_it(features, monkeypatch):
     from signalframe.plans import model_selection as module
 

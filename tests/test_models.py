@@ -103,6 +103,18 @@ def test_forest_splits_large_nodes_in_spark_and_finishes_small_ones_in_a_task(sp
     assert np.mean([int(np.argmax(r.prob)) == r.label_index for r in rows]) > 0.95
 
 
+@pytest.mark.parametrize("local_rows", [60, 10**6])
+def test_smaller_forests_from_one_growth_equal_those_fitted_alone(spark, local_rows):
+    df = _synthetic(spark, 600).withColumn("label", F.when(F.col("row_id") % 7 == 0, "Ball").otherwise(F.col("label")))
+    train = _vectors(df).repartition(3).persist()
+    rows = _vectors(_synthetic(spark, 100, seed=2)).persist()
+    probs = lambda model: [r.prob for r in model.probabilities(rows).orderBy("row_id").collect()]
+    grown = Forest.fit_depths(train, [1, 3, 9], n_trees=6, local_rows=local_rows)
+    for n_trees, depth in ((6, 9), (6, 3), (4, 1), (4, 9)):
+        alone = Forest.fit(train, n_trees=n_trees, max_depth=depth, local_rows=local_rows)
+        assert probs(grown[depth].first_trees(n_trees)) == probs(alone)
+
+
 def test_tree_finds_the_best_cuts_and_keeps_leaves_large_enough():
     gen = np.random.default_rng(3)
     codes = gen.integers(0, 100, (3000, 1)).astype(np.uint8)
