@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,8 +17,8 @@ from signalframe.operators.reshape import numbered
 
 # Blocks of hash values that fold numbers are counted by.
 HASH_BITS = 12
-# Forests fitted at the same time; one alone leaves executors idle between its passes.
-PARALLEL_FITS = 4
+# Jobs that run at the same time; the fit of one forest leaves executors idle between its passes.
+PARALLEL_JOBS = 4
 
 
 def fit_forest(train: DataFrame, n_trees: int = 100, max_depth: int = 20) -> ModelBundle:
@@ -52,7 +52,7 @@ def with_folds(rows: DataFrame, folds: int, key: str, label: str = "label", seed
     return ranked.select(*rows.columns, (F.col("number") % folds).cast("int").alias("fold"))
 
 
-def fit_side_by_side(jobs: Sequence, fit) -> list:
-    """Results of ``fit(job)`` for all jobs, in their order, a few at a time."""
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        return list(pool.map(fit, jobs))
+def run_side_by_side(jobs: Sequence[Callable]) -> list:
+    """Results of all jobs, in their order. A few run at a time."""
+    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+        return list(pool.map(lambda job: job(), jobs))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.config import FEATURES, SEED, TEST_FRACTION, UNKNOWN
+from signalframe.session import checkpoint_dir
 from signalframe.sources.feature_text import complete_rows, labelled_features
 
 BUCKET_BITS = 12
@@ -49,6 +50,9 @@ def class_quotas(df: DataFrame, label: str = "label",
 def stratified_split(df: DataFrame, key: str = "row_id", label: str = "label",
                      test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
     """Add ``split`` ('test' or 'train') with exactly each class's quota of test rows."""
+    # The rows are read several times below, and computing them may be the larger part.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     h = F.xxhash64(F.col(key), F.lit(seed))
     rows = df.select("*", h.alias("__h"), F.shiftright(h, 64 - BUCKET_BITS).alias("__b"))
     buckets = rows.groupBy(F.col(label).alias("__l"), "__b").agg(F.count(F.lit(1)).alias("__nb"))

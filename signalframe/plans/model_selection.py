@@ -11,7 +11,7 @@ from signalframe.config import CLASSES, FEATURES
 from signalframe.functions.frame_stats import with_frame_statistics
 from signalframe.models import prepare
 from signalframe.models.bundle import ModelBundle
-from signalframe.models.folds import fit_forest, fit_forests, fit_side_by_side, with_folds
+from signalframe.models.folds import fit_forest, fit_forests, run_side_by_side, with_folds
 from signalframe.operators import metrics
 from signalframe.operators.requests import first_deliveries, validated
 from signalframe.plans.signals import signal_frames_from_samples
@@ -47,7 +47,7 @@ def tune_forest(split: DataFrame, settings=SETTINGS, folds: int = FOLDS, key: st
 
     # The forests for the final test do not wait for the choice among them.
     jobs = [*(partial(judge, k) for k in range(folds)), partial(fit_forests, train, settings)]
-    *shares, fitted = fit_side_by_side(jobs, lambda job: job())
+    *shares, fitted = run_side_by_side(jobs)
     mean = {s: sum(own) / folds for s, own in zip(settings, zip(*shares))}
     best = min(settings, key=lambda s: (-mean[s], s))
     tested, = _shares_right([fitted[settings.index(best)]], split.where("split = 'test'"))
@@ -76,14 +76,14 @@ def retrain_with_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     beside the serving one, which stays as it is.
     """
     current = load_serving_model(spark, tables_dir)
-    confirmed = publish_table(
-        prepare.stratified_split(confirmed_requests(
-            read_table(spark, tables_dir, "scoring_requests"),
-            read_table(spark, tables_dir, "request_outcomes")), key="request_id"),
-        dataset_dir(spark, tables_dir, "tables", "confirmed_requests"))
+    requests, outcomes = (read_table(spark, tables_dir, t) for t in ("scoring_requests", "request_outcomes"))
+    confirmed, known = run_side_by_side([
+        lambda: publish_table(prepare.stratified_split(confirmed_requests(requests, outcomes), key="request_id"),
+                              dataset_dir(spark, tables_dir, "tables", "confirmed_requests")),
+        lambda: split_rows(spark, tables_dir)])
     added, held_out = (confirmed.where(F.col("split") == s) for s in ("train", "test"))
     columns = [*FEATURES, "label"]
-    retrained = fit_forest(split_rows(spark, tables_dir).where("split = 'train'").select(columns)
+    retrained = fit_forest(known.where("split = 'train'").select(columns)
                            .unionByName(added.select(columns)))
     scored = reduce(DataFrame.unionByName, (
         bundle.score(held_out, keep=["label"]).select(F.lit(name).alias("model"), "label", "prediction")
@@ -113,9 +113,9 @@ def diagnose(frames: DataFrame, folds: int = FOLDS) -> DataFrame:
     groups = with_folds(frames.select("source_file", "label").distinct(), folds, "source_file")
     rows = frames.join(groups.select("source_file", "fold"), "source_file").persist()
     present = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    jobs = [k for k in present if len(present) > 1]
-    models = fit_side_by_side(jobs, lambda k: fit_forest(rows.where(F.col("fold") != k)))
-    scored = [m.score(rows.where(F.col("fold") == k), keep=["source_file", "label"]) for k, m in zip(jobs, models)]
+    judged = [k for k in present if len(present) > 1]
+    models = run_side_by_side([partial(lambda k: fit_forest(rows.where(F.col("fold") != k)), k) for k in judged])
+    scored = [m.score(rows.where(F.col("fold") == k), keep=["source_file", "label"]) for k, m in zip(judged, models)]
     if not scored:
         return frames.select("source_file", "label", F.lit(0).cast("long").alias("n_frames"), F.lit("").alias(
             "predicted"), F.lit(0.0).alias("confidence")).limit(0)

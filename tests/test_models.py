@@ -39,6 +39,19 @@ def test_split_quotas_exact_and_partition_independent(spark):
 
 
 
+def test_split_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def noted(row_id):
+        seen.add(1)
+        return row_id
+
+    df = _synthetic(spark, 100)
+    assert prepare.stratified_split(df.withColumn("row_id", noted("row_id"))).count() == 100
+    assert seen.value == 100
+
+
 def test_scaler_example(spark):
     df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 10]], "x double")
     params = prepare.scaler_params(prepare.fit_scaler(df, ["x"]))
