@@ -34,9 +34,10 @@ def signal_windows(recordings: DataFrame, samples: DataFrame) -> DataFrame:
     placed = samples.join(chosen_variables(catalogued_once(recordings)), ["source_file", "var_name"]).select(
         "source_file", "label", F.floor(F.col("sample_idx") / WINDOW).alias("frame_idx"),
         (F.col("sample_idx") % WINDOW).cast("int").alias("place"), value.alias("value"))
-    key = ["source_file", "frame_idx"]
+    # A file has one label. As part of the key it leaves only numbers to aggregate, which needs no sort.
+    key = ["source_file", "label", "frame_idx"]
     grouped = placed.repartition(tasks_for(samples), *key).dropDuplicates([*key, "place"]).groupBy(*key).agg(
-        F.first("label").alias("label"), F.sort_array(F.collect_list(F.struct("place", "value"))).alias("s"))
+        F.sort_array(F.collect_list(F.struct("place", "value"))).alias("s"))
     # Spark would take a plain s.value out of the structs again at every use; transform runs once.
     return grouped.selectExpr("source_file", "label", "frame_idx", "transform(s, x -> x.place) AS places",
                               "transform(s, x -> x.value) AS values")

@@ -111,7 +111,8 @@ def diagnose(frames: DataFrame, folds: int = FOLDS) -> DataFrame:
     frames. A file has no diagnosis if no other group has frames.
     """
     groups = with_folds(frames.select("source_file", "label").distinct(), folds, "source_file")
-    rows = frames.join(groups.select("source_file", "fold"), "source_file").persist()
+    checkpoint_dir(frames.sparkSession)
+    rows = frames.join(groups.select("source_file", "fold"), "source_file").checkpoint()
     present = sorted(r[0] for r in rows.select("fold").distinct().collect())
     judged = [k for k in present if len(present) > 1]
     models = run_side_by_side([partial(lambda k: fit_forest(rows.where(F.col("fold") != k)), k) for k in judged])

@@ -52,6 +52,12 @@ def test_frames_fill_gaps_on_a_straight_line(tables):
     assert got["IR_a.mat", 0].label_original == "inner_race"
 
 
+def test_samples_are_grouped_into_windows_without_a_sort(tables):
+    plan = recording_frames(*tables[1:])._jdf.queryExecution().executedPlan().toString()
+    samples = [line for line in plan.splitlines() if "place#" in line and "Aggregate" in line]
+    assert samples and not any("SortAggregate" in line for line in samples)
+
+
 def test_indicators_match_numpy(tables):
     signals, recordings, samples = tables
     got = {r.file_name: r for r in vibration_indicators(recordings, samples).collect()}
