@@ -1,17 +1,13 @@
 """Weekly accuracy of the scoring model, updated as inspections come in.
 
 Scored requests and inspection outcomes are two streams, and either side of a request may come
-first, weeks apart. Both go into one state per request: its earliest delivery with the
-prediction for it, and its outcome. When that state changes, the request's old share of its week is
-taken back and the new one added. A batch therefore hands on only changes, and the weekly
-table is updated from its previous version.
+first, weeks apart. Both go into one aggregate per request: its earliest delivery with the
+prediction for it, and its outcome. A batch writes the requests that it touched, and the weeks are
+counted from the last written row of each request.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +17,7 @@ from signalframe.streaming.common import (
 )
 
 COUNTS = ("n_scored", "n_confirmed", "n_correct")
-CHANGE_SCHEMA = "week_start date, " + ", ".join(f"{c} long" for c in COUNTS)
-STATE_SCHEMA = "delivery string, week_start date, prediction string, actual string"
+WEEKLY_SCHEMA = "week_start date, " + ", ".join(f"{c} long" for c in COUNTS)
 
 
 def _order_key() -> F.Column:
@@ -32,29 +27,6 @@ def _order_key() -> F.Column:
     return F.concat_ws("\x00", time("received_at"), text("body"), text("client_ref"), time("sent_at"))
 
 
-def _share(week, prediction, actual) -> tuple | None:
-    """What a request adds to its week; nothing if it has no prediction."""
-    return None if prediction is None else (week, 1, int(actual is not None), int(prediction == actual))
-
-
-def _follow(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Bring the state of one request up to date and return the change to the weekly counts."""
-    delivery, week, prediction, actual = state.get if state.exists else (None,) * 4
-    before = _share(week, prediction, actual)
-    for part in rows:
-        for row in part.itertuples(index=False):
-            if not isinstance(row.delivery, str):
-                actual = row.actual
-            elif delivery is None or row.delivery < delivery:
-                delivery, week = row.delivery, row.week_start
-                prediction = row.prediction if isinstance(row.prediction, str) else None
-    state.update((delivery, week, prediction, actual))
-    after = _share(week, prediction, actual)
-    if before != after:
-        changes = [(before[0], *(-n for n in before[1:]))] if before else []
-        yield pd.DataFrame(changes + ([after] if after else []), columns=["week_start", *COUNTS])
-
-
 def live_accuracy(spark: SparkSession, requests: str, outcomes: str, out_dir: str, bundle) -> DataFrame:
     """Per week of receipt: successful predictions, how many are confirmed, and how many were right.
 
@@ -72,18 +44,28 @@ def live_accuracy(spark: SparkSession, requests: str, outcomes: str, out_dir: st
     found = read_stream(session, outcomes).where("actual IS NOT NULL").select(
         "request_id", F.lit(None).cast("string").alias("delivery"), F.lit(None).cast("date").alias("week_start"),
         F.lit(None).cast("string").alias("prediction"), "actual")
-    changes = scored.unionByName(found).groupBy("request_id").applyInPandasWithState(
-        _follow, CHANGE_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
-    table = f"{out_dir}/weekly"
+    # The time of the batch keeps the first prediction where a repeated delivery is scored by a newer model.
+    delivered = F.when(F.col("delivery").isNotNull(), F.struct(
+        "delivery", "batch_time", "week_start", "prediction"))
+    requests_now = scored.unionByName(found).withColumn("batch_time", F.current_timestamp()).groupBy("request_id").agg(
+        F.min(delivered).alias("d"), F.max("actual").alias("actual"))
+    out = f"{out_dir}/by_request"
+    judged, table = f"{out}/judged", f"{out}/weekly"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            batch = batch.unionByName(batch.sparkSession.read.parquet(f"{table}/{BATCH_COLUMN}={batch_id - 1}"))
-        write_batch(batch.groupBy("week_start").agg(*(F.sum(c).alias(c) for c in COUNTS)).coalesce(1),
-                    table, batch_id)
-
-    run_until_caught_up(changes, f"{out_dir}/checkpoint", update, output_mode="update")
-    weekly = read_batches(spark, table, f"{CHANGE_SCHEMA}, {BATCH_COLUMN} long", keep_batch=True)
+        # Requests without a prediction are written too, as they may have had one before.
+        write_batch(batch.where("d IS NOT NULL").select(
+            "request_id", "d.week_start", F.col("d.prediction").isNotNull().alias("scored"),
+            F.col("actual").isNotNull().alias("confirmed"),
+            F.coalesce(F.col("d.prediction") == F.col("actual"), F.lit(False)).alias("correct")), judged, batch_id)
+        last = F.max_by(F.struct("week_start", "scored", "confirmed", "correct"), BATCH_COLUMN)
+        written = read_batches(batch.sparkSession, judged, keep_batch=True).where(F.col(BATCH_COLUMN) <= batch_id)
+        counts = written.groupBy("request_id").agg(last.alias("r")).select("r.*").where("scored").groupBy(
+            "week_start").agg(*(F.count_if(c).alias(n) for n, c in zip(COUNTS, ("scored", "confirmed", "correct"))))
+        write_batch(counts.coalesce(1), table, batch_id)
+
+    run_until_caught_up(requests_now, f"{out}/checkpoint", update, output_mode="update")
+    weekly = read_batches(spark, table, f"{WEEKLY_SCHEMA}, {BATCH_COLUMN} long", keep_batch=True)
     latest = weekly.agg(F.max(BATCH_COLUMN)).first()[0]
     return weekly.where((F.col(BATCH_COLUMN) == latest) & (F.col("n_scored") > 0)).select(
         "week_start", *COUNTS,

@@ -115,6 +115,20 @@ def test_live_accuracy_joins_streams_in_any_order(spark, tmp_path):
     assert run([], []) == {monday(0): (2, 2, 1, 0.5)}
 
 
+def test_live_accuracy_keeps_its_state_without_python(spark, tmp_path, monkeypatch):
+    from signalframe.streaming import live_accuracy as module
+
+    plans, run = [], module.run_until_caught_up
+    monkeypatch.setattr(module, "run_until_caught_up", lambda stream, *args, **kw: (
+        plans.append(stream._jdf.queryExecution().analyzed().toString()), run(stream, *args, **kw)))
+    requests, outcomes = str(tmp_path / "requests"), str(tmp_path / "outcomes")
+    spark.createDataFrame([(1, None, dt.datetime(2026, 1, 7), "g", BALL)], SCHEMA).write.parquet(requests)
+    spark.createDataFrame([(1, "Ball")], "request_id long, actual string").write.parquet(outcomes)
+    rows = module.live_accuracy(spark, requests, outcomes, str(tmp_path / "out"), FakeModel()).collect()
+    assert [tuple(r)[1:] for r in rows] == [(1, 1, 1, 1.0)]
+    assert "Aggregate [request_id" in plans[0] and "WithState" not in plans[0]
+
+
 def test_late_predictions_count_in_their_own_day(spark, tmp_path):
     from datetime import datetime
     from signalframe.streaming.predictions import accuracy_by_day
